@@ -47,6 +47,14 @@ FEED_FILES = {
 }
 REQUIRED_FEEDS = tuple(FEED_FILES)
 
+# Feed rows as delivered, with the landing time of the file that carried them.
+RECEIVED_AT = T.StructField("received_at", TS, True)
+FEED_SCHEMAS = {
+    "fact_orders": T.StructType(FACT_ORDERS.fields + [RECEIVED_AT]),
+    "fact_reviews": T.StructType(FACT_REVIEWS.fields + [RECEIVED_AT]),
+    "fact_shipment_deliveries": T.StructType(FACT_SHIPMENTS.fields + [RECEIVED_AT]),
+}
+
 # Keys used when newer deliveries of a feed replace older rows.
 FACT_KEYS = {"fact_orders": "order_id", "fact_shipment_deliveries": "shipment_id"}
 

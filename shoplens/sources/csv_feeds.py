@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_FORMAT = "yyyy-MM-dd"
+# Landing times are written with their UTC offset so they parse to the same
+# instant whatever the session time zone.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class FeedFormatError(ValueError):
@@ -39,11 +42,14 @@ def _fail(message: str, raw: Column) -> Column:
 
 
 def parse_column(raw: Column, dtype: T.DataType, name: str, required: bool,
-                 date_format: str = DATE_FORMAT) -> Column:
+                 date_format: str = DATE_FORMAT,
+                 timestamp_format: str = TIMESTAMP_FORMAT) -> Column:
     """Parse one text column to ``dtype``, failing the job on a value that
     does not parse, or on an empty field when ``required``."""
     if isinstance(dtype, T.DateType):
         parsed = F.try_to_date(raw, date_format)
+    elif isinstance(dtype, T.TimestampType):
+        parsed = F.try_to_timestamp(raw, F.lit(timestamp_format))
     elif isinstance(dtype, T.StringType):
         parsed = raw
     else:
