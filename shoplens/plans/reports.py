@@ -174,7 +174,8 @@ def best_performing_product(reviews: DataFrame, orders: DataFrame, shipments: Da
     public-holiday rule instead.  No row when there are no reviews, no dated
     orders of the winner, or no calendar row for the day.  With
     ``strict_dimensions``, a winner listed twice in ``products`` or a day
-    listed twice in ``dates`` raises ``DimensionKeyError``.
+    listed twice in ``dates`` raises ``DimensionKeyError``; without it, the
+    smallest name is taken and repeated calendar rows collapse.
     """
     flag = _flag(holiday_rule)
     empty = reviews.sparkSession.createDataFrame([], schemas.BEST_PERFORMING_PRODUCT)
@@ -193,13 +194,28 @@ def best_performing_product(reviews: DataFrame, orders: DataFrame, shipments: Da
     if strict_dimensions:
         _require_single(names, f"dim_products lists product {winner} more than once")
         _require_single(day_rows, f"dim_dates lists {day} more than once")
-    cal = (holidays.calendar_flags(day_rows)
-           .select(F.lit(winner).alias("product_id"), F.col(flag).alias("is_public_holiday")))
-    shares = ship_ops.shipment_shares(w_orders, shipments, late_days)
-    joined = (cal.join(names, "product_id", "left")
-              .join(shares.select("product_id", "pct_early_shipments", "pct_late_shipments"),
-                    "product_id", "left"))
-    return joined.select(
+    # The parts are one-row (or empty) frames; a union of tagged parts and a
+    # single aggregate assembles the row without joining them.
+    flag_part = holidays.calendar_flags(day_rows).select(
+        F.lit("calendar").alias("part"), F.col(flag).alias("flag"),
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("early"),
+        F.lit(None).cast("double").alias("late"))
+    name_part = names.select(
+        F.lit("name").alias("part"), F.lit(None).cast("boolean").alias("flag"),
+        F.col("product_name").alias("name"), F.lit(None).cast("double").alias("early"),
+        F.lit(None).cast("double").alias("late"))
+    share_part = ship_ops.shipment_shares(w_orders, shipments, late_days).select(
+        F.lit("shares").alias("part"), F.lit(None).cast("boolean").alias("flag"),
+        F.lit(None).cast("string").alias("name"), F.col("pct_early_shipments").alias("early"),
+        F.col("pct_late_shipments").alias("late"))
+    part = F.col("part")
+    row = flag_part.unionByName(name_part).unionByName(share_part).agg(
+        F.count_if(part == "calendar").alias("calendar_rows"),
+        F.max(F.when(part == "calendar", F.col("flag"))).alias("is_public_holiday"),
+        F.min(F.when(part == "name", F.col("name"))).alias("product_name"),
+        F.max(F.when(part == "shares", F.col("early"))).alias("pct_early_shipments"),
+        F.max(F.when(part == "shares", F.col("late"))).alias("pct_late_shipments"))
+    return row.where(F.col("calendar_rows") > 0).select(
         F.lit(ingestion_date).cast("date").alias("ingestion_date"),
         F.col("product_name"),
         F.lit(day).cast("date").alias("most_ordered_day"),
