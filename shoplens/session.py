@@ -51,3 +51,15 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the scratch root for one run's files."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once under the scratch root and read it back.
+
+    Cuts the lineage: later actions read the columnar copy instead of
+    recomputing the plan, and a lost executor costs a re-read, not a rerun.
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
