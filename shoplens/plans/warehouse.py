@@ -68,6 +68,23 @@ class Warehouse:
         writer.parquet(self.path(table))
         return True
 
+    def register(self, table: str, schema: T.StructType,
+                 partition_by: tuple[str, ...] = ()) -> str:
+        """Expose the table to SQL as ``namespace.table`` (an external table
+        at its folder), creating the namespace if absent; refreshes the
+        catalog's view of its files and partitions.  Returns the name."""
+        namespace, name = table.split(".", 1) if "." in table else ("default", table)
+        qualified = f"`{namespace}`.`{name}`"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet {parts} "
+                       f"LOCATION '{self.path(table)}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(f"{namespace}.{name}")
+        return f"{namespace}.{name}"
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The table's rows; with ``schema``, typed and ordered as declared."""
         if schema is None:

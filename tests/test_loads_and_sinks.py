@@ -202,6 +202,10 @@ def test_daily_refresh_end_to_end(spark, workdir):
                       "agg_public_holiday": 1, "agg_shipments": 1, "best_performing_product": 1}
     card = wh.read("analytics.best_performing_product", schemas.BEST_PERFORMING_PRODUCT).first()
     assert card.product_name == "kettle" and card.pct_late_shipments == 25.0
+    names = refresh.register_tables(wh)
+    assert "analytics.best_performing_product" in names
+    assert spark.sql("SELECT product_name FROM analytics.best_performing_product").first()[0] \
+        == "kettle"
     with pytest.raises(KeyConflict):
         refresh.daily_refresh(spark, root, wh, p, d, settings)
     os.remove(os.path.join(root, "reviews.csv"))
