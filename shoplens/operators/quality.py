@@ -75,8 +75,7 @@ class ConstraintViolation(ValueError):
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values held by more than one row: ``copies`` and whether all those
     rows are ``identical`` in every column (NULLs equal)."""
-    others = [c for c in df.columns]
-    row = F.struct(*[F.col(c) for c in others])
+    row = F.struct(*[F.col(c) for c in df.columns])
     grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"),
                                   F.min(row).alias("lo"), F.max(row).alias("hi"))
     key_text = (F.date_format(F.col(key), "yyyy-MM-dd")

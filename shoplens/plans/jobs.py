@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.functions import rules
 from shoplens.operators import holidays, orders as order_ops, quality, reviews as review_ops
