@@ -4,7 +4,8 @@
   kept by Structured Streaming's own state store (checkpointed, so a restart
   neither loses nor double-counts a file).
 * ``late_by_arrival``: shipment-order pairs and late pairs per landing day,
-  the order side read once into a compact per-order table.
+  the order side read once into a compact per-order table and each batch
+  broadcast to it behind a size check.
 * ``review_leader``: after each landing time, the product with the most
   reviews so far.  The leader is a global maximum, so it cannot be kept by a
   per-key state store without funnelling every row through one group;
@@ -68,8 +69,8 @@ def review_totals(reviews: DataFrame, target: ChangeLog, checkpoint: str,
 
 
 def late_by_arrival_log(warehouse: Warehouse, name: str = "late_by_arrival") -> ChangeLog:
-    # Pair counts only grow (every matched row adds at least one pair).
-    return ChangeLog(warehouse, name, LATE_BY_DAY, key="received_date", order_col="pairs")
+    # Each batch stores its own per-day increments; a day's figure is their sum.
+    return ChangeLog(warehouse, name, LATE_BY_DAY, key="received_date", sum_values=True)
 
 
 def compact_order_side(spark: SparkSession, orders: DataFrame) -> DataFrame:
@@ -82,21 +83,38 @@ def compact_order_side(spark: SparkSession, orders: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Largest micro-batch of shipment rows that is broadcast to the order side.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
 def late_by_arrival(shipments: DataFrame, order_side: DataFrame, target: ChangeLog,
                     checkpoint: str, late_days: int = rules.LATE_DAYS,
+                    broadcast_rows: int = BROADCAST_BATCH_ROWS,
                     available_now: bool = True) -> StreamingQuery:
     """Pairs and late pairs per UTC landing day of the shipment rows.
 
-    No watermark: a row is counted under its own landing day however late it
-    arrives, and the state holds one row per day.
+    Each micro-batch is joined to the order side on its own.  A batch is
+    broadcast only after counting shows it within ``broadcast_rows``, so the
+    (large) order side is scanned where it lies instead of shuffled; a bigger
+    batch takes a shuffle join.  Every row counts under its own landing day
+    however late it arrives; no watermark drops anything.
     """
-    joined = shipments.join(order_side, "order_id", "inner")
     late = rules.is_late(late_days=late_days)
-    per_day = joined.groupBy(rules.utc_date("received_at").alias("received_date")).agg(
-        F.sum("order_rows").cast("long").alias("pairs"),
-        F.sum(F.when(late, F.col("order_rows")).otherwise(0)).cast("long").alias("late_pairs"))
-    return _start(per_day, lambda b, i: target.write_batch(b, i), checkpoint, "update",
-                  available_now)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ships = batch.select("order_id", "shipment_date", "delivery_date", "received_at")
+        small = ships.count() <= broadcast_rows
+        joined = order_side.join(F.broadcast(ships) if small else ships, "order_id", "inner")
+        per_day = joined.groupBy(rules.utc_date("received_at").alias("received_date")).agg(
+            F.sum("order_rows").cast("long").alias("pairs"),
+            F.sum(F.when(late, F.col("order_rows")).otherwise(0)).cast("long")
+            .alias("late_pairs"))
+        target.write_batch(per_day, batch_id)
+
+    writer = shipments.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
 
 
 def leader_logs(warehouse: Warehouse, prefix: str = "review_leader"
