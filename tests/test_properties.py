@@ -78,3 +78,22 @@ def test_pct_matches_decimal_rounding(spark, part, total):
 def lambda_col(v):
     from pyspark.sql import functions as F
     return F.lit(v).cast("long")
+
+
+def test_hot_key_on_both_sides_counts_pairs_without_forming_them(spark):
+    from pyspark.sql import functions as F
+    import time
+
+    n = 20000
+    orders = spark.range(n).select(F.lit(1).cast("long").alias("order_id"),
+                                   F.lit(BASE).alias("order_date"),
+                                   (F.col("id") % 3).alias("product_id"))
+    ships = spark.range(n).select(
+        F.lit(1).cast("long").alias("order_id"),
+        F.when(F.col("id") % 2 == 0, F.lit(BASE + dt.timedelta(days=9))).alias("shipment_date"),
+        F.lit(None).cast("date").alias("delivery_date"))
+    start = time.perf_counter()
+    got = shipment_counts(orders, ships, BASE + dt.timedelta(days=15)).first()
+    elapsed = time.perf_counter() - start
+    assert (got.pairs, got.late_pairs, got.undelivered_pairs) == (n * n, n * n // 2, n * n // 2)
+    assert elapsed < 60
