@@ -173,14 +173,20 @@ def leaders_for_batch(batch: DataFrame, prior_totals: DataFrame,
 
 
 def review_leader(reviews: DataFrame, leaders: ChangeLog, totals: ChangeLog, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Track the most-reviewed product after every landing time.
 
     Assumes files land in landing-time order and all rows of one landing
-    time arrive together, as the feed delivers them.
+    time arrive together, as the feed delivers them.  Every
+    ``compact_every`` batches the state logs are compacted through the
+    previous batch, so each batch reads a base plus a bounded tail; a
+    replayed batch still sees exactly the state before it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            totals.compact(through=batch_id - 1)
+            leaders.compact(through=batch_id - 1)
         prior_totals = latest_per_key(totals.log(before_batch=batch_id).drop("_batch"),
                                       "product_id", "num_reviews")
         last = leaders.log(before_batch=batch_id).orderBy(F.desc("received_at")).limit(1)
