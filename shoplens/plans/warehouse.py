@@ -53,7 +53,11 @@ class Warehouse:
         return f"{self.root}/{table.replace('.', '/')}"
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        """Whether the table's folder exists.  Tables written by Spark carry a
+        ``_SUCCESS`` marker, so one stat answers without listing a large
+        table; the folder itself is checked only when the marker is absent."""
+        path = self.path(table)
+        return path_exists(self.spark, f"{path}/_SUCCESS") or path_exists(self.spark, path)
 
     # --- definition and reading -------------------------------------------------
 
