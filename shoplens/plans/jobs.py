@@ -46,23 +46,29 @@ def _t(spark, d, *names):
 
 def agg_public_holiday(spark: SparkSession, tables_dir: str,
                        ingestion_date: dt.date | None = None) -> DataFrame:
+    """Daily snapshot row: orders placed on public holidays in 2021, by month of the order
+    date."""
     orders, dates = _t(spark, tables_dir, ORDERS, DATES)
     return reports.agg_public_holiday(orders, dates, ingestion_date or run_date())
 
 
 def agg_public_holiday_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holiday orders by month for every calendar year, so years are not pooled."""
     orders, dates = _t(spark, tables_dir, ORDERS, DATES)
     return reports.agg_public_holiday_by_year(orders, dates)
 
 
 def agg_shipments(spark: SparkSession, tables_dir: str,
                   ingestion_date: dt.date | None = None) -> DataFrame:
+    """Daily snapshot row: late shipments and undelivered items whose order is 15 days old
+    on 2022-09-05; no row without shipment-order pairs."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return reports.agg_shipments(orders, shipments, ingestion_date or run_date())
 
 
 def agg_shipments_at_least(spark: SparkSession, tables_dir: str,
                            ingestion_date: dt.date | None = None) -> DataFrame:
+    """The shipments snapshot counting undelivered items at least (not exactly) 15 days old."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return reports.agg_shipments(orders, shipments, ingestion_date or run_date(), at_least=True)
 
@@ -70,6 +76,8 @@ def agg_shipments_at_least(spark: SparkSession, tables_dir: str,
 def agg_shipments_backfill(spark: SparkSession, tables_dir: str,
                            first: dt.date = BACKFILL_FIRST,
                            last: dt.date = BACKFILL_LAST) -> DataFrame:
+    """The shipments snapshot for each as-of day of a past range, as catch-up runs would
+    have stored it."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return reports.agg_shipments_backfill(orders, shipments, first, last)
 
@@ -77,6 +85,8 @@ def agg_shipments_backfill(spark: SparkSession, tables_dir: str,
 def best_performing_product(spark: SparkSession, tables_dir: str,
                             ingestion_date: dt.date | None = None,
                             holiday_rule: str = "working_day") -> DataFrame:
+    """Daily scorecard of the most-reviewed product; raises if a dimension repeats its key
+    or day."""
     r, o, s, p, d = _t(spark, tables_dir, REVIEWS, ORDERS, SHIPMENTS, PRODUCTS, DATES)
     return reports.best_performing_product(r, o, s, p, d, ingestion_date or run_date(),
                                            holiday_rule=holiday_rule)
@@ -84,10 +94,12 @@ def best_performing_product(spark: SparkSession, tables_dir: str,
 
 def best_performing_product_holiday_rule(spark: SparkSession, tables_dir: str,
                                          ingestion_date: dt.date | None = None) -> DataFrame:
+    """The scorecard with its holiday flag following the public-holiday rule."""
     return best_performing_product(spark, tables_dir, ingestion_date, "public_holiday")
 
 
 def product_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorecard for every reviewed product at once."""
     r, o, s, p, d = _t(spark, tables_dir, REVIEWS, ORDERS, SHIPMENTS, PRODUCTS, DATES)
     return reports.product_scorecards(r, o, s, p, d)
 
@@ -105,42 +117,50 @@ def shipment_status(spark: SparkSession, tables_dir: str,
 
 
 def public_holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2021 public holidays: weekdays the calendar marks non-working."""
     (dates,) = _t(spark, tables_dir, DATES)
     return holidays.public_holidays(dates)
 
 
 def holiday_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows placed on a 2021 public holiday, all columns, repeats kept."""
     orders, dates = _t(spark, tables_dir, ORDERS, DATES)
     return holidays.holiday_orders(orders, holidays.public_holidays(dates),
                                    rules.HOLIDAY_START, rules.HOLIDAY_END)
 
 
 def review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per product and listed name (a product listed twice gives two rows)."""
     reviews, products = _t(spark, tables_dir, REVIEWS, PRODUCTS)
     return review_ops.review_counts_by_name(reviews, products)
 
 
 def most_reviewed_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product with the most reviews, lowest id on ties, with its smallest listed name."""
     reviews, products = _t(spark, tables_dir, REVIEWS, PRODUCTS)
     return reports.most_reviewed_product(reviews, products)
 
 
 def orders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows (not units) per product and order date."""
     (orders,) = _t(spark, tables_dir, ORDERS)
     return order_ops.orders_per_day(orders)
 
 
 def most_ordered_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most-reviewed product's busiest order day, its row count and holiday flag."""
     reviews, orders, dates = _t(spark, tables_dir, REVIEWS, ORDERS, DATES)
     return reports.most_ordered_day(reviews, orders, dates)
 
 
 def star_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews, points, star counts and exactly rounded star shares."""
     (reviews,) = _t(spark, tables_dir, REVIEWS)
     return reports.star_distribution(reviews)
 
 
 def shipment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: shipment-order pairs, late pairs and the early and late shares."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return ship_ops.shipment_shares(orders, shipments)
 
@@ -148,41 +168,55 @@ def shipment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data quality --------------------------------------------------------------------
 
 def orphan_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment rows whose order never appears in the orders feed; the reports drop them
+    silently."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return ship_ops.orphan_shipments(shipments, orders)
 
 
 def orders_without_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders no shipment row names, with their row count and latest order date."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return order_ops.orders_without_shipments(orders, shipments)
 
 
 def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension keys listed more than once; they would split counts or duplicate the
+    scorecard."""
     products, dates = _t(spark, tables_dir, PRODUCTS, DATES)
     return checks.dimension_key_check(products, dates)
 
 
 def product_name_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows whose name the scorecard table could not store (missing or over 50
+    characters)."""
     (products,) = _t(spark, tables_dir, PRODUCTS)
     return quality.name_violations(products)
 
 
 def review_score_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review scores outside 1 to 5 per product; they inflate denominators without entering
+    a star bucket."""
     (reviews,) = _t(spark, tables_dir, REVIEWS)
     return review_ops.out_of_range_scores(reviews)
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered more than once, identical in every column, in the order and shipment
+    feeds."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return checks.exact_duplicate_rows(orders, shipments)
 
 
 def date_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment-order pairs whose dates contradict each other or the order date, per
+    anomaly."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return ship_ops.date_anomalies(orders, shipments)
 
 
 def shipping_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs per whole-day lag from order to shipment and from shipment to delivery."""
     orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
     return ship_ops.lag_distribution(orders, shipments)
 
