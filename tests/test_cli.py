@@ -35,3 +35,27 @@ def test_daily_refresh_command(spark, workdir):
     stored = Warehouse(spark, wh_root).read(f"{refresh.ANALYTICS}.agg_shipments")
     assert [tuple(x)[:2] for x in stored.select("tt_late_shipments", "tt_undelivered_items")
             .collect()] == [(2, 1)]
+
+
+def test_incremental_refresh_command(spark, workdir):
+    r, o, s, p, d = fx.frames(spark)
+    dims = os.path.join(workdir, "dims")
+    p.write.parquet(os.path.join(dims, "dim_products.parquet"))
+    d.write.parquet(os.path.join(dims, "dim_dates.parquet"))
+    landing = os.path.join(workdir, "landing")
+    stamp = "2022-09-06T02:00:00.000000Z"
+    for folder, df in (("orders", o), ("reviews", r), ("shipment_deliveries", s)):
+        os.makedirs(os.path.join(landing, folder))
+        rows = [",".join(df.columns + ["received_at"])] + [
+            ",".join("" if v is None else str(v) for v in row) + "," + stamp
+            for row in df.collect()]
+        with open(os.path.join(landing, folder, f"{folder}_20220906.csv"), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    wh_root = os.path.join(workdir, "wh")
+    args = ["incremental-refresh", "--landing", landing, "--warehouse", wh_root, "--dims", dims,
+            "--checkpoints", os.path.join(workdir, "ckpt"), "--date", "2022-09-06"]
+    assert cli.main(args) == 0
+    assert cli.main(args) == 0
+    stored = Warehouse(spark, wh_root).read(f"{refresh.ANALYTICS}.best_performing_product")
+    rows = stored.collect()
+    assert len(rows) == 1 and rows[0].product_name == "kettle"
