@@ -184,6 +184,10 @@ def test_jdbc_round_trip_keeps_repeats_and_nulls(spark):
     back = jdbc.read_jdbc(spark, url, "fact_orders", props)
     assert back.count() == 9
     assert jdbc.multiset_equal(o, back).first().matches
+    split = jdbc.read_jdbc(spark, url, "fact_orders", props, partition_column="order_id",
+                           num_partitions=3)
+    assert split.rdd.getNumPartitions() == 3
+    assert jdbc.multiset_equal(o, split).first().matches
 
 
 def test_daily_refresh_end_to_end(spark, workdir):
