@@ -32,9 +32,10 @@ class TableExists(ValueError):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, using only a (metadata-only) listing."""
+    """Whether ``path`` exists.  Resolving a binary-file read checks the path
+    and lists its metadata on the spot; no Spark job runs."""
     try:
-        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
+        spark.read.format("binaryFile").load(path)
         return True
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
