@@ -3,6 +3,7 @@
     shoplens daily-refresh --landing URI --warehouse URI --dims DIR [--date D]
     shoplens incremental-refresh --landing URI --warehouse URI --dims DIR
                                  --checkpoints URI [--date D]
+    shoplens backfill-shipments --warehouse URI --first D --last D
     shoplens job NAME --tables DIR [--output URI]
 
 ``--dims`` is a folder holding ``dim_products.parquet`` and
@@ -48,6 +49,10 @@ def parser() -> argparse.ArgumentParser:
         else:
             c.add_argument("--checkpoints", required=True)
             c.add_argument("--max-files-per-trigger", type=int, default=None)
+    b = sub.add_parser("backfill-shipments")
+    b.add_argument("--warehouse", required=True)
+    b.add_argument("--first", type=_date, required=True)
+    b.add_argument("--last", type=_date, required=True)
     j = sub.add_parser("job")
     j.add_argument("name", choices=jobs.JOBS)
     j.add_argument("--tables", required=True)
@@ -66,6 +71,11 @@ def main(argv: list[str] | None = None) -> int:
             result.show(50, truncate=False)
         return 0
     warehouse = Warehouse(spark, args.warehouse)
+    if args.command == "backfill-shipments":
+        orders = warehouse.read("fact_orders", refresh.schemas.FACT_ORDERS)
+        shipments = warehouse.read("fact_shipment_deliveries", refresh.schemas.FACT_SHIPMENTS)
+        refresh.backfill_shipments(warehouse, orders, shipments, args.first, args.last).show()
+        return 0
     products = jobs.read_table(spark, args.dims, jobs.PRODUCTS)
     dates = jobs.read_table(spark, args.dims, jobs.DATES)
     settings = refresh.ReportSettings(ingestion_date=args.date, on_conflict=args.on_conflict)

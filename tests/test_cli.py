@@ -35,6 +35,9 @@ def test_daily_refresh_command(spark, workdir):
     stored = Warehouse(spark, wh_root).read(f"{refresh.ANALYTICS}.agg_shipments")
     assert [tuple(x)[:2] for x in stored.select("tt_late_shipments", "tt_undelivered_items")
             .collect()] == [(2, 1)]
+    assert cli.main(["backfill-shipments", "--warehouse", wh_root, "--first", "2022-09-01",
+                     "--last", "2022-09-03"]) == 0
+    assert Warehouse(spark, wh_root).read(f"{refresh.ANALYTICS}.agg_shipments").count() == 4
 
 
 def test_incremental_refresh_command(spark, workdir):

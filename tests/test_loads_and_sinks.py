@@ -215,3 +215,19 @@ def test_daily_refresh_end_to_end(spark, workdir):
     os.remove(os.path.join(root, "reviews.csv"))
     with pytest.raises(landing.MissingFeedError):
         refresh.daily_refresh(spark, root, wh, p, d, settings)
+
+
+def test_backfill_upserts_every_day(spark, workdir):
+    wh = Warehouse(spark, os.path.join(workdir, "wh"))
+    r, o, s, p, d = fx.frames(spark)
+    contract = schemas.REPORT_CONTRACTS["agg_shipments"]
+    keep = dt.date(2022, 1, 1)
+    wh.upsert_snapshot("analytics.agg_shipments",
+                       spark.createDataFrame([(keep, 7, 7), (dt.date(2022, 9, 6), 9, 9)],
+                                             contract.schema), contract)
+    refresh.backfill_shipments(wh, o, s, dt.date(2022, 9, 1), dt.date(2022, 9, 5))
+    stored = {row[0]: tuple(row[1:]) for row in wh.read("analytics.agg_shipments",
+                                                        contract.schema).collect()}
+    assert stored[keep] == (7, 7)
+    assert stored[dt.date(2022, 9, 6)] == (2, 1)
+    assert len(stored) == 6
