@@ -97,3 +97,24 @@ def test_hot_key_on_both_sides_counts_pairs_without_forming_them(spark):
     elapsed = time.perf_counter() - start
     assert (got.pairs, got.late_pairs, got.undelivered_pairs) == (n * n, n * n // 2, n * n // 2)
     assert elapsed < 60
+
+
+def test_reports_ignore_row_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import reports
+    from tests import fixtures as fx
+
+    def run(frames):
+        r, o, s, p, d = frames
+        day = dt.date(2022, 9, 6)
+        return (reports.agg_public_holiday(o, d, day).collect(),
+                reports.agg_shipments(o, s, day).collect(),
+                reports.best_performing_product(r, o, s, p, d, day).collect(),
+                sorted(reports.product_scorecards(r, o, s, p, d).collect()))
+
+    base = fx.frames(spark)
+    want = run(base)
+    for n in (1, 3, 7):
+        shuffled = [df.repartition(n).orderBy(F.rand(seed=n)) for df in base]
+        assert run(shuffled) == want
