@@ -67,14 +67,19 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     """A CSV feed with a header, typed by ``schema`` and bound by header name.
 
     The file may list its columns in any order; extra columns are ignored and
-    a missing one raises ``FeedFormatError``.  An empty field is NULL, except
-    in ``required`` columns where it fails the job, as does any value that
-    does not parse (non-numeric integer, unparseable date).
+    a missing one raises ``FeedFormatError``.  When ``path`` holds several
+    files, every file's header must match the first one's (checked while
+    reading), so no file binds its fields to the wrong columns.  An empty
+    field is NULL, except in ``required`` columns where it fails the job, as
+    does any value that does not parse (non-numeric integer, unparseable date).
     """
-    raw = _raw_csv(spark, path, null_value, options=options)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    header = _raw_csv(spark, path, null_value, options=options).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
-        raise FeedFormatError(f"{path}: header lacks columns {missing}; has {raw.columns}")
+        raise FeedFormatError(f"{path}: header lacks columns {missing}; has {header}")
+    text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    raw = _raw_csv(spark, path, null_value, schema=text,
+                   options={**(options or {}), "enforceSchema": "false"})
     return raw.select(*[
         parse_column(F.col(f.name), f.dataType, f.name, f.name in required, date_format)
         for f in schema.fields])

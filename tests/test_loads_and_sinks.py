@@ -63,6 +63,18 @@ def test_bad_field_fails_load_and_keeps_old_table(spark, workdir, bad):
     assert wh.read("fact_orders", schemas.FACT_ORDERS).count() == 4
 
 
+def test_files_with_different_headers_fail_instead_of_swapping(spark, workdir):
+    folder = os.path.join(workdir, "reviews")
+    os.makedirs(folder)
+    write(folder, "a.csv", "review,product_id\n5,101\n")
+    write(folder, "b.csv", REVIEWS_SWAPPED)
+    with pytest.raises(Exception):
+        read_typed_csv(spark, folder, schemas.FACT_REVIEWS).collect()
+    write(folder, "b.csv", "review,product_id\n4,102\n")
+    assert sorted(tuple(r) for r in read_typed_csv(spark, folder, schemas.FACT_REVIEWS)
+                  .collect()) == [(4, 102), (5, 101)]
+
+
 def test_missing_header_column_raises(spark, workdir):
     path = write(workdir, "r.csv", "product_id\n1\n")
     with pytest.raises(Exception):
