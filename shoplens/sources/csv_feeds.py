@@ -116,8 +116,11 @@ def infer_csv_schema(raw: DataFrame) -> T.StructType:
 
 def read_inferred_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """A CSV feed whose column types are inferred from its values (one extra
-    pass over the file), with names and order from the header."""
-    raw = _raw_csv(spark, path, null_value)
+    pass over the file), with names and order from the header; with several
+    files, every header must match the first."""
+    header = _raw_csv(spark, path, null_value).columns
+    text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    raw = _raw_csv(spark, path, null_value, schema=text, options={"enforceSchema": "false"})
     schema = infer_csv_schema(raw)
     return raw.select(*[F.trim(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
                         if not isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
