@@ -176,8 +176,9 @@ def review_leader(reviews: DataFrame, leaders: ChangeLog, totals: ChangeLog, che
                   available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Track the most-reviewed product after every landing time.
 
-    Assumes files land in landing-time order and all rows of one landing
-    time arrive together, as the feed delivers them.  Every
+    Files must land in landing-time order with all rows of one landing time
+    together, as the feed delivers them; a file older than a recorded
+    leader fails the batch instead of rewriting history.  Every
     ``compact_every`` batches the state logs are compacted through the
     previous batch, so each batch reads a base plus a bounded tail; a
     replayed batch still sees exactly the state before it.
@@ -190,6 +191,11 @@ def review_leader(reviews: DataFrame, leaders: ChangeLog, totals: ChangeLog, che
         prior_totals = latest_per_key(totals.log(before_batch=batch_id).drop("_batch"),
                                       "product_id", "num_reviews")
         last = leaders.log(before_batch=batch_id).orderBy(F.desc("received_at")).limit(1)
+        last_time = last.select("received_at").first()
+        first_time = batch.agg(F.min("received_at")).first()[0]
+        if last_time is not None and first_time is not None and first_time <= last_time[0]:
+            raise ValueError(f"review file landed at {first_time} arrived after the leader "
+                             f"for {last_time[0]} was recorded; files must land in order")
         lead, new_totals = leaders_for_batch(batch, prior_totals, last.drop("_batch"))
         leaders.write_batch(lead, batch_id)
         totals.write_batch(new_totals, batch_id)
