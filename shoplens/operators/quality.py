@@ -1,8 +1,8 @@
 """Data-quality operators: declared constraints, repeated keys and rows.
 
 Parquet files enforce no NOT NULL, length, range or key constraint, so these
-checks run before any table write.  Each is one or two hash aggregates with
-map-side combining; none collects a group into one task.
+checks run before any table write.  Each is one or two aggregates combined
+map-side before the shuffle; none collects a group into one task.
 """
 
 from __future__ import annotations
