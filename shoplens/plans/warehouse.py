@@ -146,6 +146,14 @@ class Warehouse:
         assert_no_violations(constraint_violations(bound, contract), contract.name)
         return bound
 
+    def conflicting_keys(self, table: str, bound: DataFrame, contract: TableContract) -> list:
+        """Up to five keys of ``bound`` already stored in ``table``."""
+        if not self.exists(table):
+            return []
+        stored = self.read(table, contract.schema).select(*contract.key)
+        clash = stored.join(bound.select(*contract.key), list(contract.key), "left_semi")
+        return [tuple(r) for r in clash.distinct().limit(5).collect()]
+
     def insert_snapshot(self, table: str, rows: DataFrame, contract: TableContract,
                         on_conflict: str = "error") -> None:
         """Append report rows keyed by ``contract.key``.
@@ -160,10 +168,8 @@ class Warehouse:
             self._overwrite_days(table, bound, contract)
             return
         self.ensure(table, contract.schema, contract.key)
-        stored = self.read(table, contract.schema).select(*contract.key)
-        clash = stored.join(bound.select(*contract.key), list(contract.key), "left_semi")
-        if clash.limit(1).count():
-            keys = [tuple(r) for r in clash.distinct().limit(5).collect()]
+        keys = self.conflicting_keys(table, bound, contract)
+        if keys:
             raise KeyConflict(f"{table}: rows for {keys} already exist")
         bound.write.mode("append").partitionBy(*contract.key).parquet(self.path(table))
 

@@ -243,3 +243,21 @@ def test_backfill_upserts_every_day(spark, workdir):
     assert stored[keep] == (7, 7)
     assert stored[dt.date(2022, 9, 6)] == (2, 1)
     assert len(stored) == 6
+
+
+def test_refresh_refuses_before_writing_any_report(spark, workdir):
+    wh = Warehouse(spark, os.path.join(workdir, "wh"))
+    r, o, s, p, d = fx.frames(spark)
+    day = dt.date(2022, 9, 6)
+    settings = refresh.ReportSettings(ingestion_date=day)
+    contract = schemas.REPORT_CONTRACTS["best_performing_product"]
+    # Only the scorecard already has a row for the day.
+    old = (day, "old", dt.date(2021, 1, 1), True, 1) + (1.0,) * 7
+    wh.insert_snapshot("analytics.best_performing_product",
+                       spark.createDataFrame([old], contract.schema), contract)
+    frames = refresh.compute_reports(r, o, s, p, d, settings)
+    with pytest.raises(KeyConflict):
+        refresh.store_reports(wh, frames, settings)
+    for name in ("agg_public_holiday", "agg_shipments"):
+        assert not wh.exists(f"analytics.{name}") or wh.read(
+            f"analytics.{name}", schemas.REPORT_CONTRACTS[name].schema).count() == 0
