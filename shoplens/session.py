@@ -6,10 +6,14 @@ session usually comes from ``spark-submit`` and only ``scratch_root`` matters.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_local_roots: dict[str, str] = {}
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -40,11 +44,14 @@ def scratch_root(spark: SparkSession) -> str:
 
     Intermediate tables and stream checkpoints live below it, so every executor
     and a restarted driver see them.  A machine-local temporary folder would
-    not survive the loss of that machine, so the setting is required.
+    not survive the loss of that machine, so a cluster must name the folder; a
+    session that runs on one machine alone gets a temporary one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+            or _local_roots.get(context.applicationId))
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        root = _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="shoplens-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
