@@ -64,7 +64,7 @@ def plain_winnow(text):
     """Kept (hash, position) of a text, straight from the definition."""
     import re
 
-    words = re.split(r"\s+", text or "")
+    words = re.split(r"\s+", text or "", flags=re.ASCII)
     size = winnowing.GRAM_WORDS
 
     def gram(run):  # Spark hashes several values one after the other
