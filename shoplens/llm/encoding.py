@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0" + "".join(map(chr, (
     0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]")
 
-#: Ids that a worker remembers before it starts afresh; about 60 MB with their pieces.
-MEMO_IDS = 1_500_000
+#: Ids that a worker remembers before it starts afresh; about 200 MB with their pieces.
+MEMO_IDS = 3_500_000
+#: New pieces in one call of the tokenizer.
+JOINED_PIECES = 2_000
 #: Characters handled at once, so that memory follows this and the longest text.
 SLICE_CHARS = 2_000_000
 
@@ -51,6 +54,8 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        special = [(i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special]
+        self._mark_id, self._mark = special[0] if special else (None, None)
         self._forget()
 
     def _forget(self) -> None:
@@ -58,13 +63,29 @@ class PieceEncoder:
         self._starts = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and the number of ids of each piece.
+
+        The pieces go in as one text with a special token between them, which is
+        far quicker than one by one.
+        """
+        if self._mark:
+            joined = self._tokenizer.encode_batch_fast([self._mark.join(pieces)], add_special_tokens=False)
+            ids = np.asarray(joined[0].ids, np.uint32)
+            marks = np.flatnonzero(ids == self._mark_id)
+            if len(marks) == len(pieces) - 1:  # more, if a piece holds the token itself
+                return ids[ids != self._mark_id], np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+        each = [np.asarray(e.ids, np.uint32)
+                for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.concatenate(each), np.array([len(ids) for ids in each])
+
     def _learn(self, pieces: list[str]) -> None:
-        new = [np.asarray(e.ids, np.uint32)
-               for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        parts = [self._encode_pieces(pieces[i:i + JOINED_PIECES])
+                 for i in range(0, len(pieces), JOINED_PIECES)]
         self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
-        ends = self._starts[-1] + np.cumsum([len(x) for x in new])
+        ends = self._starts[-1] + np.cumsum(np.concatenate([lengths for _, lengths in parts]))
         self._starts = np.concatenate([self._starts, ends])
-        self._ids = np.concatenate([self._ids, *new])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
@@ -75,9 +96,11 @@ class PieceEncoder:
         for i, text in enumerate(texts):
             pieces += [text] if OTHER_SPACE.search(text) else PIECE.findall(text)
             ends[i + 1] = len(pieces)
-        if new := set(pieces) - self._known.keys():
-            self._learn(list(new))
-        which = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+        which = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        if len(new := np.flatnonzero(which < 0)):
+            unknown = [pieces[i] for i in new]
+            self._learn(list(set(unknown)))
+            which[new] = [self._known[p] for p in unknown]
         first = self._starts[which]
         lengths = self._starts[which + 1] - first
         before = np.concatenate([[0], np.cumsum(lengths)])
