@@ -79,7 +79,7 @@ def _mark_repeated_blocks(docs: DataFrame, block: int, groups: int) -> DataFrame
         for batch in batches:
             of = np.asarray(batch.column("group"))
             for group in np.unique(of):
-                texts = batch.column("text").filter(pa.array(of == group))
+                texts = batch.column("document").field("text").filter(pa.array(of == group))
                 for hashes, offsets in _joined_texts(texts, block):
                     bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32)
                     order = np.argsort(bucket, kind="stable")
@@ -166,11 +166,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         raise ValueError("window must be even: its halves are the indexed blocks")
     spark = docs.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group"), F.col("text"),
-        F.struct("*").alias("document"))
-    grouped = dealt.select("group", "document").repartition(groups, "group")
-    hits = _mark_repeated_blocks(grouped.select("group", "document.text"), window // 2, groups)
+    # Both passes read the same columns, so Spark deals the texts out once and reads them twice.
+    grouped = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group"),
+                          F.struct("*").alias("document")).repartition(groups, "group")
+    hits = _mark_repeated_blocks(grouped, window // 2, groups)
     marked = materialize(_suspect_windows(grouped, hits, window, 2 * groups), "repeat-windows")
 
     # Of texts with the same words, the first stands for all: later ones go as a whole.
@@ -179,14 +178,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     originals = suspects.groupBy("words_sha256").agg(F.min("doc_id").alias("first_doc"))
     placed = suspects.join(originals, "words_sha256")
     windows = (placed.where("doc_id = first_doc").dropDuplicates(["words_sha256"])
-               .select("doc_id", "words_sha256", F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
-               .select("doc_id", "words_sha256", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")))
+               .select("doc_id", F.xxhash64("words_sha256").alias("words"),
+                       F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
+               .select("doc_id", "words", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")))
     earliest = (windows.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
                 .where("earliest < latest"))
     repeated = (windows.join(earliest, "hash").where("earliest < doc_id")
-                .groupBy("words_sha256").agg(F.sort_array(F.collect_list("start")).alias("repeats")))
+                .groupBy("words").agg(F.sort_array(F.collect_list("start")).alias("repeats")))
     judged = (marked.where(F.size("starts") > 0).drop("starts", "hashes")
-              .join(originals, "words_sha256").join(repeated, "words_sha256", "left")
+              .withColumn("words", F.xxhash64("words_sha256"))
+              .join(originals, "words_sha256").join(repeated, "words", "left")
               .withColumn("copy", F.col("document.doc_id") > F.col("first_doc")))
 
     def cut(batches):
