@@ -80,12 +80,38 @@ class PieceEncoder:
         return np.concatenate(each), np.array([len(ids) for ids in each])
 
     def _learn(self, pieces: list[str]) -> None:
+        """Remember new pieces.
+
+        A letter and a full stop or comma after it are never merged, so a word
+        is encoded once, whether or not one follows it.
+        """
+        words = [p.rstrip(".,") for p in pieces]
+        words = [w if w[-1:].isalpha() else p for w, p in zip(words, pieces)]
+        marks = [p[len(w):] for w, p in zip(words, pieces)]
+        self._store(list({*words, *marks}.difference(self._known, [""])))
+        both = [(p, self._known[w], self._known[m]) for p, w, m in zip(pieces, words, marks) if m]
+        if both:
+            at = np.array([pair[1:] for pair in both]).ravel()
+            ids, lengths = self._gather(at)
+            self._append([p for p, _, _ in both], ids, lengths.reshape(-1, 2).sum(axis=1))
+
+    def _store(self, pieces: list[str]) -> None:
         parts = [self._encode_pieces(pieces[i:i + JOINED_PIECES])
                  for i in range(0, len(pieces), JOINED_PIECES)]
+        if parts:
+            self._append(pieces, *map(np.concatenate, zip(*parts)))
+
+    def _append(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
-        ends = self._starts[-1] + np.cumsum(np.concatenate([lengths for _, lengths in parts]))
-        self._starts = np.concatenate([self._starts, ends])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _gather(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the remembered pieces in a row, and the number of each."""
+        first = self._starts[which]
+        lengths = self._starts[which + 1] - first
+        before = np.cumsum(lengths) - lengths
+        return self._ids[np.arange(lengths.sum()) + np.repeat(first - before, lengths)], lengths
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
@@ -101,11 +127,8 @@ class PieceEncoder:
             unknown = [pieces[i] for i in new]
             self._learn(list(set(unknown)))
             which[new] = [self._known[p] for p in unknown]
-        first = self._starts[which]
-        lengths = self._starts[which + 1] - first
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(before[-1]) + np.repeat(first - before[:-1], lengths)
-        return self._ids[at], np.diff(before[ends])
+        ids, lengths = self._gather(which)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[ends])
 
 
 def encoder(definition: str) -> PieceEncoder:
