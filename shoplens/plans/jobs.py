@@ -14,10 +14,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.functions import rules
 from shoplens.operators import holidays, orders as order_ops, quality, reviews as review_ops
 from shoplens.operators import shipments as ship_ops
+from shoplens.operators.dedup import latest_per_key
 from shoplens.operators.pairs import order_shipment_pairs
 from shoplens.plans import checks, reports
 
@@ -226,6 +228,49 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.scorecard_violations(product_scorecards(spark, tables_dir))
 
 
+def customer_order_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, repeat orders and their share per customer, each order counted once in its
+    latest delivered state."""
+    current = latest_per_key(read_table(spark, tables_dir, ORDERS), "order_id")
+    repeats = F.col("num_orders") - 1
+    return (current.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("num_orders"), F.min("order_date").alias("first_order_date"),
+                 F.max("order_date").alias("last_order_date"))
+            .select("customer_id", "num_orders", repeats.alias("repeat_orders"),
+                    rules.pct(repeats, F.col("num_orders")).alias("pct_repeat_orders"),
+                    "first_order_date", "last_order_date"))
+
+
+def product_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue per product and month of the order date, each order in its
+    latest delivered state."""
+    current = latest_per_key(read_table(spark, tables_dir, ORDERS), "order_id")
+    return (current.groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("quantity").alias("units"),
+                 F.sum("total_price").alias("revenue"),
+                 F.count_if(F.col("total_price").isNull()).alias("unpriced_orders")))
+
+
+def order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current order with the state of its current shipments, zero counts without any."""
+    orders, shipments = _t(spark, tables_dir, ORDERS, SHIPMENTS)
+    current = latest_per_key(orders, "order_id").select("order_id", "customer_id", "product_id", "order_date")
+    # Per order and shipment date first, so an order with many shipments joins as few rows.
+    sent = (latest_per_key(shipments, "shipment_id").groupBy("order_id", "shipment_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.count("delivery_date").alias("delivered"),
+                 F.max("delivery_date").alias("last_delivery")))
+    late = F.datediff("shipment_date", "order_date") >= rules.LATE_DAYS
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return (current.join(sent, "order_id", "left")
+            .groupBy(*current.columns)
+            .agg(total("n").alias("shipments"),
+                 total(F.when(F.col("shipment_date").isNotNull(), F.col("n"))).alias("shipped"),
+                 total("delivered").alias("delivered"),
+                 total(F.when(late, F.col("n"))).alias("shipped_late"),
+                 F.min("shipment_date").alias("first_shipment_date"),
+                 F.max("last_delivery").alias("last_delivery_date")))
+
+
 JOBS = (
     "agg_public_holiday", "agg_public_holiday_by_year", "agg_shipments",
     "agg_shipments_at_least", "agg_shipments_backfill", "best_performing_product",
@@ -235,4 +280,5 @@ JOBS = (
     "orphan_shipments", "orders_without_shipments", "dimension_key_check",
     "product_name_violations", "review_score_out_of_range", "exact_duplicate_rows",
     "date_order_anomalies", "shipping_lag_distribution", "constraint_violations",
+    "customer_order_frequency", "product_sales_by_month", "order_fulfilment",
 )

@@ -11,6 +11,8 @@ of report rows validates them first (``shoplens.operators.quality``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,6 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplens.operators.quality import assert_no_violations, constraint_violations
 from shoplens.schemas import TableContract
-from shoplens.session import new_scratch_dir
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -99,15 +100,32 @@ class Warehouse:
     # --- fact tables ---------------------------------------------------------------
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the table's contents only after every row has been produced.
+        """Replace the table's contents only after every row has been written.
 
-        The rows are first written to a fresh folder under the scratch root, so
-        a parse error or a lost job leaves the old table untouched; the table
-        is then overwritten from that columnar copy.
+        The rows go once to a new folder beside the table; then the folders
+        change places, so a parse error or a lost job leaves the old table as it
+        was.  The old contents stay under ``_replaced`` in the warehouse until
+        storage retention removes them.
         """
-        staged = new_scratch_dir(self.spark, f"stage-{table}")
-        df.write.parquet(staged)
-        self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(table))
+        mark = uuid.uuid4().hex[:12]
+        new, old = f"{self.root}/_new/{table}-{mark}", f"{self.root}/_replaced/{table}-{mark}"
+        df.write.parquet(new)
+        if self.exists(table):
+            self._move(self.path(table), old)
+        try:
+            self._move(new, self.path(table))
+        except OSError:
+            if path_exists(self.spark, old):
+                self._move(old, self.path(table))
+            raise
+
+    def _move(self, source: str, target: str) -> None:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        source, target = hadoop.Path(source), hadoop.Path(target)
+        system = source.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        system.mkdirs(target.getParent())
+        if not system.rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
@@ -130,21 +148,22 @@ class Warehouse:
     # --- keyed report snapshots ----------------------------------------------------------
 
     def _bind(self, rows: DataFrame, contract: TableContract) -> DataFrame:
-        """Bind incoming columns by position to the declared columns and types."""
+        """Bind incoming columns by position to the declared columns, in the types they came in."""
         names = contract.schema.fieldNames()
         if len(rows.columns) != len(names):
             raise ValueError(f"{contract.name}: {len(rows.columns)} columns given, "
                              f"{len(names)} declared")
-        renamed = rows.toDF(*names)
-        return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                                for f in contract.schema.fields])
+        return rows.toDF(*names)
 
     def validate(self, rows: DataFrame, contract: TableContract) -> DataFrame:
-        """Bound rows, after checking every declared constraint (raises
-        ``ConstraintViolation``; nothing is written)."""
+        """Rows in the declared types, after checking every declared constraint
+        (raises ``ConstraintViolation``; nothing is written).  The check comes
+        before the cast, which could turn a number that is too large into one
+        that fits."""
         bound = self._bind(rows, contract)
         assert_no_violations(constraint_violations(bound, contract), contract.name)
-        return bound
+        return bound.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                              for f in contract.schema.fields])
 
     def conflicting_keys(self, table: str, bound: DataFrame, contract: TableContract) -> list:
         """Up to five keys of ``bound`` already stored in ``table``."""

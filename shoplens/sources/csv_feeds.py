@@ -47,7 +47,9 @@ def parse_column(raw: Column, dtype: T.DataType, name: str, required: bool,
     """Parse one text column to ``dtype``, failing the job on a value that
     does not parse, or on an empty field when ``required``."""
     if isinstance(dtype, T.DateType):
-        parsed = F.try_to_date(raw, date_format)
+        # A time of day after the date is dropped.
+        parsed = F.coalesce(F.try_to_date(raw, date_format),
+                            F.try_to_timestamp(raw, F.lit(f"{date_format} HH:mm:ss")).cast("date"))
     elif isinstance(dtype, T.TimestampType):
         parsed = F.try_to_timestamp(raw, F.lit(timestamp_format))
     elif isinstance(dtype, T.StringType):

@@ -27,7 +27,7 @@ from shoplens.functions import rules
 from shoplens.operators.dedup import latest_per_key
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import new_scratch_dir
-from shoplens.streaming.incremental import ChangeLog
+from shoplens.streaming.incremental import ChangeLog, stream_id
 
 REVIEW_TOTALS = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("num_reviews", T.LongType()),
@@ -64,8 +64,12 @@ def review_totals(reviews: DataFrame, target: ChangeLog, checkpoint: str,
     totals = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("num_reviews"), F.sum("review").alias("review_points"),
         F.max("received_at").alias("last_received_at"))
-    return _start(totals, lambda b, i: target.write_batch(b, i), checkpoint, "update",
-                  available_now)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        target.claim(stream_id(batch), batch_id)
+        target.write_batch(batch, batch_id)
+
+    return _start(totals, apply, checkpoint, "update", available_now)
 
 
 def late_by_arrival_log(warehouse: Warehouse, name: str = "late_by_arrival") -> ChangeLog:
@@ -83,28 +87,21 @@ def compact_order_side(spark: SparkSession, orders: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Largest micro-batch of shipment rows that is broadcast to the order side.
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
 def late_by_arrival(shipments: DataFrame, order_side: DataFrame, target: ChangeLog,
                     checkpoint: str, late_days: int = rules.LATE_DAYS,
-                    broadcast_rows: int = BROADCAST_BATCH_ROWS,
                     available_now: bool = True) -> StreamingQuery:
     """Pairs and late pairs per UTC landing day of the shipment rows.
 
-    Each micro-batch is joined to the order side on its own.  A batch is
-    broadcast only after counting shows it within ``broadcast_rows``, so the
-    (large) order side is scanned where it lies instead of shuffled; a bigger
-    batch takes a shuffle join.  Every row counts under its own landing day
-    however late it arrives; no watermark drops anything.
+    Each micro-batch is joined to the order side on its own, and Spark chooses
+    how by the batch's size.  Every row counts under its own landing day however
+    late it arrives; no watermark drops anything.
     """
     late = rules.is_late(late_days=late_days)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ships = batch.select("order_id", "shipment_date", "delivery_date", "received_at")
-        small = ships.count() <= broadcast_rows
-        joined = order_side.join(F.broadcast(ships) if small else ships, "order_id", "inner")
+        target.claim(stream_id(batch), batch_id)
+        joined = order_side.join(ships, "order_id", "inner")
         per_day = joined.groupBy(rules.utc_date("received_at").alias("received_date")).agg(
             F.sum("order_rows").cast("long").alias("pairs"),
             F.sum(F.when(late, F.col("order_rows")).otherwise(0)).cast("long")
@@ -185,6 +182,7 @@ def review_leader(reviews: DataFrame, leaders: ChangeLog, totals: ChangeLog, che
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        totals.claim(stream_id(batch), batch_id)
         if compact_every and batch_id and batch_id % compact_every == 0:
             totals.compact(through=batch_id - 1)
             leaders.compact(through=batch_id - 1)

@@ -261,3 +261,25 @@ def test_refresh_refuses_before_writing_any_report(spark, workdir):
     for name in ("agg_public_holiday", "agg_shipments"):
         assert not wh.exists(f"analytics.{name}") or wh.read(
             f"analytics.{name}", schemas.REPORT_CONTRACTS[name].schema).count() == 0
+
+
+def test_a_failed_replace_keeps_the_table_and_a_good_one_writes_once(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    wh.replace("facts", spark.range(3))
+    with pytest.raises(Exception, match="stop here"):
+        wh.replace("facts", spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop here")))
+                                                  .otherwise(F.col("id")).cast("long").alias("id")))
+    assert wh.read("facts").count() == 3
+    wh.replace("facts", spark.range(7))
+    assert wh.read("facts").count() == 7
+
+
+@pytest.mark.parametrize("form", ["{0}", "{0}/./x/..", "file:{0}", "{1}"])
+def test_feeds_are_found_however_the_folder_is_written(spark, workdir, form):
+    os.makedirs(f"{workdir}/x/orders.csv")
+    for name in ("reviews.csv", "orders.csv"):
+        with open(f"{workdir}/{name}", "w") as file:
+            file.write("header\n")
+    root = form.format(workdir, os.path.relpath(workdir, os.getcwd()))
+    found = {r.file_name: r.present for r in landing.feed_presence(spark, root).collect()}
+    assert found == {"orders.csv": True, "reviews.csv": True, "shipment_deliveries.csv": False}
