@@ -111,8 +111,12 @@ def _mark_repeated_blocks(docs: DataFrame, block: int, groups: int) -> DataFrame
             .groupBy("bucket").applyInArrow(match, "group int, bucket int, hits binary"))
 
 
-def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Every document with the hashes and starts of its windows that hold a repeated block."""
+def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int,
+                     keep_texts: bool) -> DataFrame:
+    """Every document with the hashes and starts of its windows that hold a repeated block.
+
+    Without ``keep_texts``, only documents with such windows keep their text.
+    """
     block = window // 2
 
     def look(documents, found):
@@ -141,6 +145,9 @@ def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int
                     values = window_hashes(hashed, window)[at].view(np.int64)
             starts.append(at)
             hashes.append(values)
+        if not keep_texts:
+            texts = [text if len(at) else None for text, at in zip(column.field("text").to_pylist(), starts)]
+            column = _with_texts(column, texts)
         return pa.table({"document": column, "n_words": pa.array(counts, pa.int64()),
                          "words_sha256": digests, "starts": pa.array(starts, pa.list_(pa.int64())),
                          "hashes": pa.array(hashes, pa.list_(pa.int64()))})
@@ -151,13 +158,14 @@ def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int
     return docs.groupBy("group").cogroup(hits.groupBy("group")).applyInArrow(look, schema)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep_texts: bool = True) -> DataFrame:
     """``document, n_words, n_removed, kept_sha256`` for every row of ``docs(doc_id, text, ...)``.
 
     Removes each word covered by a run of ``window`` words (an even number) that
     also starts in a document with a smaller ``doc_id``, judged on the texts as
     they came.  ``document`` holds all columns of the row; its text is cut, and
-    left as it was if nothing is removed.  The digest is that of the kept words
+    left as it was if nothing is removed.  Without ``keep_texts`` it may be NULL
+    there, which saves storing texts that a caller does not read.  The digest is that of the kept words
     joined by blanks.  NULL and empty texts have no words.  Rows that repeat a
     ``doc_id`` never remove each other's words.  An empty table gives an empty
     result.
@@ -170,7 +178,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     grouped = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group"),
                           F.struct("*").alias("document")).repartition(groups, "group")
     hits = _mark_repeated_blocks(grouped, window // 2, groups)
-    marked = materialize(_suspect_windows(grouped, hits, window, 2 * groups), "repeat-windows")
+    marked = materialize(_suspect_windows(grouped, hits, window, 2 * groups, keep_texts), "repeat-windows")
 
     # Of texts with the same words, the first stands for all: later ones go as a whole.
     suspects = marked.where(F.size("starts") > 0).select(
@@ -185,9 +193,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 .where("earliest < latest"))
     repeated = (windows.join(earliest, "hash").where("earliest < doc_id")
                 .groupBy("words").agg(F.sort_array(F.collect_list("start")).alias("repeats")))
-    judged = (marked.where(F.size("starts") > 0).drop("starts", "hashes")
-              .withColumn("words", F.xxhash64("words_sha256"))
-              .join(originals, "words_sha256").join(repeated, "words", "left")
+    # The small tables are joined first, so the texts cross the cluster once.
+    verdicts = (originals.withColumn("words", F.xxhash64("words_sha256"))
+                .join(repeated, "words", "left").drop("words"))
+    judged = (marked.where(F.size("starts") > 0).drop("starts", "hashes").join(verdicts, "words_sha256")
               .withColumn("copy", F.col("document.doc_id") > F.col("first_doc")))
 
     def cut(batches):
@@ -212,10 +221,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 texts.append(text)
                 removed.append(int(hit.sum()))
                 digests.append(digest)
-            fields = {f.name: c for f, c in zip(document.type, document.flatten())} | {
-                "text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_arrays(
-                [pa.StructArray.from_arrays(list(fields.values()), list(fields)), batch.column("n_words"),
+                [_with_texts(document, texts), batch.column("n_words"),
                  pa.array(removed, pa.int64()), pa.array(digests)],
                 ["document", "n_words", "n_removed", "kept_sha256"])
 
@@ -225,6 +232,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return untouched.unionByName(judged.mapInArrow(cut, untouched.schema))
 
 
+def _with_texts(document, texts: list[str | None]):
+    """The Arrow struct column with other texts."""
+    import pyarrow as pa
+
+    fields = {f.name: c for f, c in zip(document.type, document.flatten())} | {
+        "text": pa.array(texts, pa.string())}
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def _without(text: str, hit: np.ndarray) -> tuple[str, str]:
     """The text without the hit words and the space after them, and the kept words' digest."""
     data = text.encode("utf-8")
@@ -236,5 +252,5 @@ def _without(text: str, hit: np.ndarray) -> tuple[str, str]:
 
 def repeat_report(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256`` for every document."""
-    return remove_repeats(docs.select("doc_id", "text"), window).select(
+    return remove_repeats(docs.select("doc_id", "text"), window, keep_texts=False).select(
         "document.doc_id", "n_words", "n_removed", "kept_sha256")
