@@ -113,7 +113,7 @@ def _mark_repeated_blocks(docs: DataFrame, block: int, groups: int) -> DataFrame
 
 def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int,
                      keep_texts: bool) -> DataFrame:
-    """Every document with the hashes and starts of its windows that hold a repeated block.
+    """Every document with the hashes and starts of its windows whose blocks all occur again.
 
     Without ``keep_texts``, only documents with such windows keep their text.
     """
@@ -138,9 +138,11 @@ def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int
                 key = (runs & np.uint64(0xFFFFFFFF)) + (
                     ((runs >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32))
                 place = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                hit = np.concatenate([[0], np.cumsum(known[place] == key)])
+                # A repeated window repeats all of the text's own blocks that it holds, one at least.
+                single = (known[place] != key) & (np.arange(len(key)) % block == 0)
+                before = np.concatenate([[0], np.cumsum(single)])
                 first = np.arange(len(words) - window + 1)
-                at = np.flatnonzero(hit[first + window - block + 1] > hit[first])
+                at = np.flatnonzero(before[first + window - block + 1] == before[first])
                 if len(at):
                     values = window_hashes(hashed, window)[at].view(np.int64)
             starts.append(at)
