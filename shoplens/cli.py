@@ -9,12 +9,14 @@
 ``--dims`` is a folder holding ``dim_products.parquet`` and
 ``dim_dates.parquet``.  For ``incremental-refresh``, ``--landing`` holds one
 subfolder per feed (``orders``, ``reviews``, ``shipment_deliveries``).  A job's
-result is written as Parquet to ``--output``, or shown when omitted.
+result is written as Parquet to ``--output``; without it, its first rows are
+shown.  ``--register`` makes the stored tables known to SQL under their names.
 """
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
 import sys
 
@@ -28,6 +30,9 @@ FEED_FOLDERS = {"orders": "fact_orders", "reviews": "fact_reviews",
                 "shipment_deliveries": "fact_shipment_deliveries"}
 
 
+SHOWN_ROWS = 50
+
+
 def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
@@ -44,6 +49,10 @@ def parser() -> argparse.ArgumentParser:
         c.add_argument("--on-conflict", choices=("error", "update"),
                        default="error" if name == "daily-refresh" else "update")
         if name == "daily-refresh":
+            c.add_argument("--feeds", nargs=3, default=refresh.schemas.REQUIRED_FEEDS,
+                           choices=tuple(refresh.schemas.FEED_FILES), help="names of the three feed files")
+            c.add_argument("--register", action="store_true",
+                           help="make the stored tables known to SQL")
             c.add_argument("--anonymous", action="store_true",
                            help="read a public object-store bucket without credentials")
         else:
@@ -68,20 +77,25 @@ def main(argv: list[str] | None = None) -> int:
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:
-            result.show(50, truncate=False)
+            result.show(SHOWN_ROWS, truncate=False)
+            print(f"At most {SHOWN_ROWS} rows are shown; --output stores all of them.")
         return 0
     warehouse = Warehouse(spark, args.warehouse)
     if args.command == "backfill-shipments":
         orders = warehouse.read("fact_orders", refresh.schemas.FACT_ORDERS)
         shipments = warehouse.read("fact_shipment_deliveries", refresh.schemas.FACT_SHIPMENTS)
-        refresh.backfill_shipments(warehouse, orders, shipments, args.first, args.last).show()
+        days = (args.last - args.first).days + 1
+        refresh.backfill_shipments(warehouse, orders, shipments, args.first, args.last).show(days)
         return 0
     products = jobs.read_table(spark, args.dims, jobs.PRODUCTS)
     dates = jobs.read_table(spark, args.dims, jobs.DATES)
     settings = refresh.ReportSettings(ingestion_date=args.date, on_conflict=args.on_conflict)
     if args.command == "daily-refresh":
+        settings = dataclasses.replace(settings, required_feeds=tuple(args.feeds))
         refresh.daily_refresh(spark, args.landing, warehouse, products, dates, settings,
                               anonymous=args.anonymous).show(truncate=False)
+        if args.register:
+            refresh.register_tables(warehouse)
         return 0
     from shoplens.streaming import incremental
 

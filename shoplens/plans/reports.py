@@ -2,7 +2,7 @@
 
 Inputs are DataFrames with the fact and dimension columns (extra columns such
 as ``received_at`` are ignored); outputs follow the report schemas in
-``shoplens.schemas``.  Nothing here writes: ``shoplens.plans.snapshots``
+``shoplens.schemas``.  Nothing here writes: ``shoplens.plans.refresh``
 validates and stores the rows.
 """
 
@@ -95,26 +95,32 @@ def agg_shipments_backfill(orders: DataFrame, shipments: DataFrame, first: dt.da
     """The shipments snapshot for each day ``d`` from ``first`` to ``last``,
     as a run on ``d + 1`` with ``as_of_date = d`` would have stored it.
 
-    One pass over the pairs: the late count does not depend on ``d``, and the
-    undelivered count for ``d`` is the count of unshipped pairs whose order is
-    dated ``d - age_days``, looked up from a per-order-date aggregate.
+    One pass over the pairs, counted by order date: the late count does not
+    depend on ``d``, and the undelivered count for ``d`` is that of the unshipped
+    pairs whose order is dated ``d - age_days``.  Those counts are looked up in a
+    map with at most one entry for each day of the range.
     """
     wp = weighted_pairs(orders, shipments)
     unshipped = F.col("shipment_date").isNull() & F.col("delivery_date").isNull()
-    totals = wp.agg(
-        F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"),
-        F.coalesce(F.sum(F.when(rules.is_late(late_days=late_days), F.col("pairs"))), F.lit(0))
-        .alias("late_pairs"))
-    waiting = (wp.where(unshipped & F.col("order_date").isNotNull())
-               .groupBy("order_date").agg(F.sum("pairs").alias("undelivered_pairs")))
+    by_date = wp.groupBy("order_date").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum(F.when(rules.is_late(late_days=late_days), F.col("pairs"))).alias("late_pairs"),
+        F.sum(F.when(unshipped, F.col("pairs"))).alias("waiting"))
+    age = dt.timedelta(days=age_days)
+    in_range = F.col("order_date").between(F.lit(first - age), F.lit(last - age))
+    totals = by_date.agg(
+        F.sum("pairs").alias("pairs"),
+        F.coalesce(F.sum("late_pairs"), F.lit(0)).alias("late_pairs"),
+        F.map_from_entries(F.collect_list(F.when(in_range, F.struct("order_date", "waiting"))))
+        .alias("waiting"))
     days = totals.where(F.col("pairs") > 0).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of_date"), "late_pairs")
-    days = days.withColumn("order_date", F.date_sub("as_of_date", age_days))
-    return days.join(waiting, "order_date", "left").select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of_date"), "late_pairs", "waiting")
+    undelivered = F.try_element_at("waiting", F.date_sub("as_of_date", age_days))
+    return days.select(
         F.date_add("as_of_date", 1).alias("ingestion_date"),
         rules.checked_int("late_pairs", "tt_late_shipments").alias("tt_late_shipments"),
-        rules.checked_int(F.coalesce(F.col("undelivered_pairs"), F.lit(0)),
-                          "tt_undelivered_items").alias("tt_undelivered_items"))
+        rules.checked_int(F.coalesce(undelivered, F.lit(0)), "tt_undelivered_items")
+        .alias("tt_undelivered_items"))
 
 
 # --- best_performing_product -------------------------------------------------

@@ -107,9 +107,17 @@ class Warehouse:
         was.  The old contents stay under ``_replaced`` in the warehouse until
         storage retention removes them.
         """
-        mark = uuid.uuid4().hex[:12]
-        new, old = f"{self.root}/_new/{table}-{mark}", f"{self.root}/_replaced/{table}-{mark}"
+        self.switch(table, self.stage(table, df))
+
+    def stage(self, table: str, df: DataFrame) -> str:
+        """Write the table's next contents to a new folder, for ``switch``; returns the folder."""
+        new = f"{self.root}/_new/{table}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(new)
+        return new
+
+    def switch(self, table: str, new: str) -> None:
+        """Let the staged folder ``new`` take the table's place."""
+        old = f"{self.root}/_replaced/{new.rsplit('/', 1)[-1]}"
         if self.exists(table):
             self._move(self.path(table), old)
         try:
@@ -183,14 +191,11 @@ class Warehouse:
         if on_conflict not in ("error", "update"):
             raise ValueError("on_conflict must be 'error' or 'update'")
         bound = self.validate(rows, contract)
-        if on_conflict == "update":
-            self._overwrite_days(table, bound, contract)
-            return
-        self.ensure(table, contract.schema, contract.key)
-        keys = self.conflicting_keys(table, bound, contract)
-        if keys:
-            raise KeyConflict(f"{table}: rows for {keys} already exist")
-        bound.write.mode("append").partitionBy(*contract.key).parquet(self.path(table))
+        if on_conflict == "error":
+            keys = self.conflicting_keys(table, bound, contract)
+            if keys:
+                raise KeyConflict(f"{table}: rows for {keys} already exist")
+        self.store_checked(table, bound, contract, replace=on_conflict == "update")
 
     def upsert_snapshot(self, table: str, rows: DataFrame, contract: TableContract) -> None:
         """Insert or replace the incoming days' rows; other days stay.
@@ -199,12 +204,19 @@ class Warehouse:
         ``rows``, so repeating an upsert changes nothing and an empty input
         writes nothing.
         """
-        bound = self.validate(rows, contract)
-        self._overwrite_days(table, bound, contract)
+        self.store_checked(table, self.validate(rows, contract), contract, replace=True)
+
+    def store_checked(self, table: str, checked: DataFrame, contract: TableContract,
+                      replace: bool) -> None:
+        """Write rows that ``validate`` returned, without checking them again.
 
-    def _overwrite_days(self, table: str, bound: DataFrame, contract: TableContract) -> None:
+        ``replace`` puts them in place of the same days' stored rows; otherwise
+        they are added.
+        """
         self.ensure(table, contract.schema, contract.key)
-        if bound.limit(1).count() == 0:
-            return
-        (bound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*contract.key).parquet(self.path(table)))
+        writer = checked.write.partitionBy(*contract.key)
+        if not replace:
+            writer.mode("append").parquet(self.path(table))
+        elif checked.limit(1).count():
+            (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .parquet(self.path(table)))

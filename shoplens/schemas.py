@@ -39,13 +39,14 @@ FACT_SCHEMAS = {
     "fact_shipment_deliveries": FACT_SHIPMENTS,
 }
 
-# Feed file names and the fact table each one loads.
+# Feed file names and the fact table each one loads; some deliveries spell the last one otherwise.
 FEED_FILES = {
     "orders.csv": "fact_orders",
     "reviews.csv": "fact_reviews",
     "shipment_deliveries.csv": "fact_shipment_deliveries",
+    "shipments_deliveries.csv": "fact_shipment_deliveries",
 }
-REQUIRED_FEEDS = tuple(FEED_FILES)
+REQUIRED_FEEDS = ("orders.csv", "reviews.csv", "shipment_deliveries.csv")
 
 # Feed rows as delivered, with the landing time of the file that carried them.
 RECEIVED_AT = T.StructField("received_at", TS, True)

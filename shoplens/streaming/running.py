@@ -126,8 +126,9 @@ def leader_logs(warehouse: Warehouse, prefix: str = "review_leader"
 
 def leaders_for_batch(batch: DataFrame, prior_totals: DataFrame,
                       prior_leader: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Leaders at each landing time of ``batch`` and the products' new totals.
+    """Leaders at each landing time of a batch and the products' new totals.
 
+    ``batch``: its reviews counted as ``n`` by ``product_id`` and ``received_at``;
     ``prior_totals``: running count per product before the batch;
     ``prior_leader``: the last leader row before it (empty at the start).
 
@@ -137,11 +138,10 @@ def leaders_for_batch(batch: DataFrame, prior_totals: DataFrame,
     that touch the maximum are ever joined to the landing times, so no pairs
     beyond ties are formed.
     """
-    inc = batch.groupBy("product_id", "received_at").agg(F.count(F.lit(1)).alias("n"))
-    before = prior_totals.join(inc.select("product_id").distinct(), "product_id", "left_semi")
+    before = prior_totals.join(batch.select("product_id").distinct(), "product_id", "left_semi")
     by_product = Window.partitionBy("product_id").orderBy("received_at").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    events = (inc.join(before.withColumnRenamed("num_reviews", "base"), "product_id", "left")
+    events = (batch.join(before.withColumnRenamed("num_reviews", "base"), "product_id", "left")
               .select("product_id", "received_at",
                       (F.coalesce("base", F.lit(0)) + F.sum("n").over(by_product))
                       .alias("num_reviews")))
@@ -189,12 +189,21 @@ def review_leader(reviews: DataFrame, leaders: ChangeLog, totals: ChangeLog, che
         prior_totals = latest_per_key(totals.log(before_batch=batch_id).drop("_batch"),
                                       "product_id", "num_reviews")
         last = leaders.log(before_batch=batch_id).orderBy(F.desc("received_at")).limit(1)
+        # The files are parsed once; everything below reads these counts.
+        counts = (batch.groupBy("product_id", "received_at").agg(F.count(F.lit(1)).alias("n"))
+                  .persist())
+        try:
+            store(counts, prior_totals, last, batch_id)
+        finally:
+            counts.unpersist()
+
+    def store(counts: DataFrame, prior_totals: DataFrame, last: DataFrame, batch_id: int) -> None:
         last_time = last.select("received_at").first()
-        first_time = batch.agg(F.min("received_at")).first()[0]
+        first_time = counts.agg(F.min("received_at")).first()[0]
         if last_time is not None and first_time is not None and first_time <= last_time[0]:
             raise ValueError(f"review file landed at {first_time} arrived after the leader "
                              f"for {last_time[0]} was recorded; files must land in order")
-        lead, new_totals = leaders_for_batch(batch, prior_totals, last.drop("_batch"))
+        lead, new_totals = leaders_for_batch(counts, prior_totals, last.drop("_batch"))
         leaders.write_batch(lead, batch_id)
         totals.write_batch(new_totals, batch_id)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -47,3 +48,9 @@ def test_counting_reports_do_not_materialise_order_rows_per_pair(spark):
     # The order side is aggregated before it meets the shipments.
     text = plan(jobs.agg_shipments(spark, data_dir("sf0.01")))
     assert text.count("HashAggregate") >= 4
+
+
+def test_backfill_joins_shipments_to_orders_once(spark):
+    tree = plan(jobs.agg_shipments_backfill(spark, data_dir("sf0.01"))).split("\n\n")[0]
+    assert len(re.findall(r"Scan parquet", tree)) == 2, tree
+    assert len(re.findall(r"Join", tree)) == 1, tree
