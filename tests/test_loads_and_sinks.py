@@ -9,6 +9,8 @@ import datetime as dt
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -16,7 +18,7 @@ from shoplens.operators.quality import ConstraintViolation
 from shoplens.plans import loads, refresh
 from shoplens.plans.warehouse import KeyConflict, TableExists, Warehouse
 from shoplens.sources import jdbc, landing
-from shoplens.sources.csv_feeds import read_typed_csv
+from shoplens.sources.csv_feeds import FeedFormatError, read_typed_csv
 from tests import fixtures as fx
 
 ORDERS_CSV = """order_id,customer_id,order_date,product_id,unit_price,quantity,total_price
@@ -58,7 +60,7 @@ def test_bad_field_fails_load_and_keeps_old_table(spark, workdir, bad):
     loads.load_typed(spark, wh, write(workdir, "orders.csv", ORDERS_CSV), "fact_orders")
     header = ORDERS_CSV.splitlines()[0]
     path = write(workdir, "bad.csv", f"{header}\n5,5,2021-01-01,101,1.0,1,1.0\n{bad}\n")
-    with pytest.raises(Exception):
+    with pytest.raises(SparkRuntimeException, match="cannot read as|empty field"):
         loads.load_typed(spark, wh, path, "fact_orders")
     assert wh.read("fact_orders", schemas.FACT_ORDERS).count() == 4
 
@@ -68,7 +70,7 @@ def test_files_with_different_headers_fail_instead_of_swapping(spark, workdir):
     os.makedirs(folder)
     write(folder, "a.csv", "review,product_id\n5,101\n")
     write(folder, "b.csv", REVIEWS_SWAPPED)
-    with pytest.raises(Exception):
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_typed_csv(spark, folder, schemas.FACT_REVIEWS).collect()
     write(folder, "b.csv", "review,product_id\n4,102\n")
     assert sorted(tuple(r) for r in read_typed_csv(spark, folder, schemas.FACT_REVIEWS)
@@ -77,7 +79,7 @@ def test_files_with_different_headers_fail_instead_of_swapping(spark, workdir):
 
 def test_missing_header_column_raises(spark, workdir):
     path = write(workdir, "r.csv", "product_id\n1\n")
-    with pytest.raises(Exception):
+    with pytest.raises(FeedFormatError, match="header lacks columns"):
         read_typed_csv(spark, path, schemas.FACT_REVIEWS).collect()
 
 
@@ -107,12 +109,12 @@ def test_staging_rejects_int_overflow_and_long_dates(spark, workdir):
     wh = Warehouse(spark, os.path.join(workdir, "wh"))
     header = ORDERS_CSV.splitlines()[0]
     big = write(workdir, "big.csv", f"{header}\n1,1,2021-01-01,3000000000,1.0,1,1.0\n")
-    with pytest.raises(Exception):
+    with pytest.raises(SparkRuntimeException, match="cannot read as int"):
         loads.append_staging(spark, wh, big, "orders")
     assert wh.read("staging.orders", schemas.STAGING_ORDERS).count() == 0
     long_date = "x" * 201
     path = write(workdir, "s.csv", f"shipment_id,order_id,shipment_date,delivery_date\n1,1,{long_date},\n")
-    with pytest.raises(Exception):
+    with pytest.raises(SparkRuntimeException, match="longer than 200"):
         loads.append_staging(spark, wh, path, "shipment_deliveries")
 
 
@@ -283,3 +285,22 @@ def test_feeds_are_found_however_the_folder_is_written(spark, workdir, form):
     root = form.format(workdir, os.path.relpath(workdir, os.getcwd()))
     found = {r.file_name: r.present for r in landing.feed_presence(spark, root).collect()}
     assert found == {"orders.csv": True, "reviews.csv": True, "shipment_deliveries.csv": False}
+
+
+def test_a_bad_feed_changes_no_fact_table_and_the_other_spelling_loads(spark, workdir):
+    wh = Warehouse(spark, os.path.join(workdir, "wh"))
+    feeds = ("orders.csv", "reviews.csv", "shipments_deliveries.csv")
+    settings = refresh.ReportSettings(dt.date(2022, 9, 6), required_feeds=feeds)
+    for name, text in zip(feeds, (ORDERS_CSV, REVIEWS_SWAPPED, SHIPMENTS_CSV)):
+        write(workdir, name, text)
+    refresh.load_facts(spark, workdir, wh, settings)
+
+    def counts():
+        return [wh.read(t, schemas.FACT_SCHEMAS[t]).count() for t in refresh.FACT_TABLES]
+
+    assert counts() == [4, 3, 2]
+    write(workdir, "orders.csv", ORDERS_CSV + "4,11,2021-01-02,102,25.5,1,25.5\n")
+    write(workdir, "shipments_deliveries.csv", SHIPMENTS_CSV + "3,x,,\n")
+    with pytest.raises(SparkRuntimeException, match="cannot read as bigint"):
+        refresh.load_facts(spark, workdir, wh, settings)
+    assert counts() == [4, 3, 2]
