@@ -31,7 +31,11 @@ def test_daily_refresh_command(spark, workdir):
             f.write("\n".join(rows) + "\n")
     wh_root = os.path.join(workdir, "wh")
     assert cli.main(["daily-refresh", "--landing", landing, "--warehouse", wh_root,
-                     "--dims", dims, "--date", "2022-09-06"]) == 0
+                     "--dims", dims, "--date", "2022-09-06", "--register"]) == 0
+    assert spark.table("fact_orders").count() == o.count()
+    assert spark.table("analytics.agg_shipments").count() == 1
+    for table in (*refresh.FACT_TABLES, *(f"analytics.{t}" for t in refresh.REPORT_TABLES)):
+        spark.sql(f"DROP TABLE {table}")  # the names only: the files stay
     stored = Warehouse(spark, wh_root).read(f"{refresh.ANALYTICS}.agg_shipments")
     assert [tuple(x)[:2] for x in stored.select("tt_late_shipments", "tt_undelivered_items")
             .collect()] == [(2, 1)]
