@@ -4,7 +4,8 @@ Words repeat far more often than texts do, so each worker keeps the ids of the
 pieces it has met and calls the tokenizer for new pieces only.  A text is cut
 before a run of blanks or line feeds.  BPE tokenizers that split their input on
 white space, or glue a blank to the word after it, never merge across such a
-cut, so the joined ids are those of the whole text.
+cut, so the joined ids are those of the whole text.  Where a tokenizer drops
+white space, the pieces are the words alone.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
+from string import ascii_lowercase, ascii_uppercase
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,8 @@ PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0" + "".join(map(chr, (
     0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]")
 
-#: Ids that a worker remembers before it starts afresh; about 200 MB with their pieces.
-MEMO_IDS = 3_500_000
+#: Ids and pieces that a worker remembers before it starts afresh; about 200 MB together.
+MEMO_IDS, MEMO_PIECES = 3_500_000, 1_200_000
 #: New pieces in one call of the tokenizer.
 JOINED_PIECES = 2_000
 #: Characters handled at once, so that memory follows this and the longest text.
@@ -44,6 +48,12 @@ def tokenizer_digest(definition: str) -> str:
     return hashlib.sha256(definition.encode("utf-8")).hexdigest()
 
 
+@lru_cache(maxsize=None)
+def _stays_letter(char: str) -> bool:
+    """Whether a tokenizer that lower-cases or composes its input still sees letters alone."""
+    return char.isalpha() and normalize("NFC", char.lower()).isalpha()
+
+
 class PieceEncoder:
     """Encodes texts without added special tokens, remembering the ids of pieces."""
 
@@ -56,13 +66,44 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         special = [(i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special]
         self._mark_id, self._mark = special[0] if special else (None, None)
+        self._cut = str.split if self._same_ids(" \na\n b ", "a b") else PIECE.findall
+        self._drops_case = self._same_ids(" ".join(ascii_uppercase), " ".join(ascii_lowercase))
+        self._ends_word = self._word_ends()
         self._forget()
 
+    def _same_ids(self, one: str, other: str) -> bool:
+        one, other = self._tokenizer.encode_batch([one, other], add_special_tokens=False)
+        return one.ids == other.ids
+
+    def _word_ends(self) -> np.ndarray | None:
+        """Whether each id ends a word, for a vocabulary that marks word ends."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or self._cut is not str.split:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._starts = np.zeros(1, np.int64)
+        self._known: dict[str, int] = {"": 0}
+        self._starts = np.zeros(2, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_pieces``, for words of letters alone.
+
+        Where the ids themselves tell word ends, a blank between the words is
+        enough, which takes a third less time than a special token.
+        """
+        if self._ends_word is not None:
+            joined = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.asarray(joined[0].ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        return self._encode_pieces(words)
+
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each piece.
 
@@ -86,23 +127,29 @@ class PieceEncoder:
         is encoded once, whether or not one follows it.
         """
         words = [p.rstrip(".,") for p in pieces]
-        words = [w if w[-1:].isalpha() else p for w, p in zip(words, pieces)]
+        words = [w if _stays_letter(w[-1:]) else p for w, p in zip(words, pieces)]
         marks = [p[len(w):] for w, p in zip(words, pieces)]
-        self._store(list({*words, *marks}.difference(self._known, [""])))
+        if self._drops_case:
+            words = [w.lower() if w.isascii() and w.isalpha() else w for w in words]
+        new = {*words, *marks}.difference(self._known)
+        letters = [p for p in new if p.isalpha()]
+        self._store(letters, self._encode_words)
+        self._store(list(new.difference(letters)), self._encode_pieces)
+        self._known.update((p, self._known[w]) for p, w, m in zip(pieces, words, marks) if not m)
         both = [(p, self._known[w], self._known[m]) for p, w, m in zip(pieces, words, marks) if m]
         if both:
             at = np.array([pair[1:] for pair in both]).ravel()
             ids, lengths = self._gather(at)
             self._append([p for p, _, _ in both], ids, lengths.reshape(-1, 2).sum(axis=1))
 
-    def _store(self, pieces: list[str]) -> None:
-        parts = [self._encode_pieces(pieces[i:i + JOINED_PIECES])
-                 for i in range(0, len(pieces), JOINED_PIECES)]
+    def _store(self, pieces: list[str], encode: Callable) -> None:
+        parts = [encode(pieces[i:i + JOINED_PIECES]) for i in range(0, len(pieces), JOINED_PIECES)]
         if parts:
             self._append(pieces, *map(np.concatenate, zip(*parts)))
 
     def _append(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
+        first = len(self._starts) - 1
+        self._known.update(zip(pieces, range(first, first + len(pieces))))
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, ids])
 
@@ -115,12 +162,12 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
-        if len(self._ids) > MEMO_IDS:
+        if len(self._ids) > MEMO_IDS or len(self._known) > MEMO_PIECES:
             self._forget()
         pieces: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
-            pieces += [text] if OTHER_SPACE.search(text) else PIECE.findall(text)
+            pieces += [text] if OTHER_SPACE.search(text) else self._cut(text)
             ends[i + 1] = len(pieces)
         which = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64, len(pieces))
         if len(new := np.flatnonzero(which < 0)):

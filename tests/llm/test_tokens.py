@@ -30,6 +30,13 @@ def test_ids_equal_those_of_whole_texts(path, texts):
     assert [p.tolist() for p in parts] == [encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_spellings_that_change_in_lower_case_keep_their_ids(path):
+    texts = ["AİI. İ, İ", "ΑΣ. ΑΣ ας", "<|ENDOFTEXT|> <|endoftext|>", "I'LL The THE\n the.", "\u0958. \u212a,", " \n "]
+    ids, lengths = encoding.encoder(encoding.tokenizer_definition(path)).encode(texts)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [plain_ids(path, t) for t in texts]
+
+
 def test_counts_come_from_the_library_and_the_cache_holds_each_text_once(spark, docs, texts, workdir):
     cache = os.path.join(workdir, "cache")
     expected = {i: (len((t or "").encode()), len(plain_ids(WORD, t))) for i, t in texts.items()}
