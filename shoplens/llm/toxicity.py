@@ -53,8 +53,11 @@ class FactorizationMachine:
         self.bias = 0.0
         self.weights = np.zeros(buckets, np.float32)
         self.vectors = np.zeros((buckets, factors), np.float32)
+        self.known = np.zeros(buckets, bool)
 
     def decision(self, terms: np.ndarray) -> float:
+        """Log odds of a text; terms that the model has not learned count for nothing, its length included."""
+        terms = terms[self.known[terms]]
         vectors = self.vectors[terms]
         total = vectors.sum(axis=0)
         pairs = (total @ total - np.einsum("ij,ij->", vectors, vectors)) / 2
@@ -79,7 +82,7 @@ class FactorizationMachine:
         toxic = np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y]).astype(np.int64),
                             minlength=len(self.weights))
         spread = np.sqrt(np.maximum(seen, 1) * share * (1 - share))
-        known = (seen > 2) & (np.abs(toxic - seen * share) > MIN_DEVIATIONS * spread)
+        self.known = known = (seen > 2) & (np.abs(toxic - seen * share) > MIN_DEVIATIONS * spread)
         rows = [r[known[r]] for r in rows]
         self.vectors[known] = random.normal(0, 0.05, (int(known.sum()), self.vectors.shape[1]))
         steps = np.full(len(self.weights), 1e-2, np.float32)

@@ -60,6 +60,21 @@ def test_a_term_pair_can_matter_where_its_terms_do_not():
     assert np.mean([(model.probability(r) >= 0.5) == y for r, y in zip(rows, labels)]) > 0.95
 
 
+def test_a_learned_pair_counts_as_much_in_a_long_text():
+    """Two terms that are toxic only together, among hundreds that say nothing."""
+    rng = np.random.default_rng(2)
+    rows, labels = [], []
+    for _ in range(1500):
+        a, b = rng.integers(0, 2, 2)
+        filler = rng.choice(np.arange(100, 4000), 300, replace=False)
+        rows.append(np.array(sorted([10 * a + 1, 10 * b + 2, *filler]), np.uint32))
+        labels.append(int(a and b))
+    model = toxicity.FactorizationMachine(buckets=4096).fit(rows[:1000], np.array(labels[:1000]), epochs=30)
+    assert np.mean([(model.probability(r) >= 0.5) == y for r, y in zip(rows[1000:], labels[1000:])]) > 0.95
+    short, long = np.array([11, 12], np.uint32), np.array([11, 12, *range(4000, 4090)], np.uint32)
+    assert model.decision(long) == pytest.approx(model.decision(short))
+
+
 def plain_winnow(text):
     """Kept (hash, position) of a text, straight from the definition."""
     import re
