@@ -22,6 +22,8 @@ EPOCHS = 8
 STEM_CHARS = 5
 #: Standard deviations from chance at which a term counts as telling.
 MIN_DEVIATIONS = 4
+#: The same for a term beside another one; far more pairs than terms are tried.
+MIN_PAIR_DEVIATIONS = 6
 MEMO_WORDS = 300_000
 
 
@@ -48,6 +50,31 @@ def text_terms(text: str) -> np.ndarray:
     return np.unique(packed.view(np.uint32))
 
 
+def telling_partners(rows: list[np.ndarray], labels: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Mask of the terms that tell toxic texts from others among the texts with some telling term.
+
+    Most pairs meet in few texts, where one toxic text is many standard deviations
+    from chance, so the bound is Bernstein's, which holds for small counts too.
+    """
+    found = np.zeros(len(telling), bool)
+    ids, flat = np.unique(np.concatenate(rows), return_inverse=True)
+    lengths = np.array([len(r) for r in rows])
+    texts = np.split(flat.astype(np.int32), np.cumsum(lengths)[:-1])
+    held = telling[ids][flat]
+    terms, holders = flat[held], np.repeat(np.arange(len(rows)), lengths)[held]
+    order = np.argsort(terms, kind="stable")
+    terms, holders = terms[order], holders[order]
+    for among in np.split(holders, np.flatnonzero(np.diff(terms)) + 1):
+        share = labels[among].mean() if len(among) else 0
+        if not 0 < share < 1:
+            continue
+        beside = np.concatenate([texts[i] for i in among])
+        excess = np.abs(np.bincount(beside, np.repeat(labels[among] - share, lengths[among]), len(ids)))
+        variance = np.bincount(beside, minlength=len(ids)) * share * (1 - share)
+        found[ids[excess ** 2 > MIN_PAIR_DEVIATIONS ** 2 * (variance + excess / 3)]] = True
+    return found
+
+
 class FactorizationMachine:
     def __init__(self, buckets: int = training.BUCKETS, factors: int = FACTORS):
         self.bias = 0.0
@@ -70,8 +97,10 @@ class FactorizationMachine:
             rate: float = 1.0, decay: float = 1e-4, seed: int = 7) -> "FactorizationMachine":
         """Logistic loss by AdaGrad, one text at a time.
 
-        Terms that occur in toxic texts as often as chance would have it are left
-        out; in a long text their noise would drown the few that matter.
+        Terms that occur in toxic texts as often as chance would have it, also
+        among the texts with any one telling term, are left out; in a long text
+        their noise would drown the few that matter.  So a pair is learned if one
+        of its terms tells something alone.
         """
         if len(set(labels.tolist())) < 2:
             self.bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
@@ -82,7 +111,8 @@ class FactorizationMachine:
         toxic = np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y]).astype(np.int64),
                             minlength=len(self.weights))
         spread = np.sqrt(np.maximum(seen, 1) * share * (1 - share))
-        self.known = known = (seen > 2) & (np.abs(toxic - seen * share) > MIN_DEVIATIONS * spread)
+        telling = (seen > 2) & (np.abs(toxic - seen * share) > MIN_DEVIATIONS * spread)
+        self.known = known = telling | telling_partners(rows, labels, telling)
         rows = [r[known[r]] for r in rows]
         self.vectors[known] = random.normal(0, 0.05, (int(known.sum()), self.vectors.shape[1]))
         steps = np.full(len(self.weights), 1e-2, np.float32)

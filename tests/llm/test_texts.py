@@ -75,6 +75,22 @@ def test_a_learned_pair_counts_as_much_in_a_long_text():
     assert model.decision(long) == pytest.approx(model.decision(short))
 
 
+def test_a_term_that_tells_nothing_alone_counts_beside_another():
+    """Term 1 is as common in toxic texts as in others, but with term 2 it makes a text toxic."""
+    rng = np.random.default_rng(5)
+    rows, labels = [], []
+    for i in range(3000):
+        a, b, c = i % 4 == 0, i % 3 == 0, i % 12 in (1, 2, 7)
+        filler = rng.choice(np.arange(100, 4000), 100, replace=False)
+        rows.append(np.array(sorted([1] * a + [2] * b + [3] * c + [*filler]), np.uint32))
+        labels.append(int(a and b or c))
+    labels = np.array(labels)
+    toxic_share = [np.mean([1 in r for r, y in zip(rows, labels) if y == side]) for side in (0, 1)]
+    assert toxic_share[0] == pytest.approx(toxic_share[1], abs=0.01)
+    model = toxicity.FactorizationMachine(buckets=4096).fit(rows[:2000], labels[:2000], epochs=30)
+    assert np.mean([(model.probability(r) >= 0.5) == y for r, y in zip(rows[2000:], labels[2000:])]) > 0.95
+
+
 def plain_winnow(text):
     """Kept (hash, position) of a text, straight from the definition."""
     import re
