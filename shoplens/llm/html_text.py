@@ -40,6 +40,8 @@ OUTSIDE_NAMES = set(
     "notices pagination pager popup promo promoted promotion related reply replies respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert".split())
 MAIN = {"article", "main"}
+#: Beginnings of class names that tell the topic of a text, not what the element is for.
+TOPICS = ("category-", "tag-")
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
@@ -55,6 +57,8 @@ class Slot(NamedTuple):
 def _names_no_article(value: str) -> bool:
     """Whether a class, id or role is that of a menu, notice, advert or the like."""
     for name in value.strip("\"'").lower().split():
+        if name.startswith(TOPICS):
+            continue
         words = re.findall(r"[a-z]+", name)
         if words and words[0] not in ("has", "with", "no") and (
                 words[0] in OUTSIDE_NAMES or words[-1] in OUTSIDE_NAMES - {"header"}
@@ -64,10 +68,14 @@ def _names_no_article(value: str) -> bool:
 
 
 @lru_cache(maxsize=10_000)
-def _element(tag: str, attributes: str) -> str:
-    """An element's name in a path: its tag, its class and id words, and ``!`` if text in it is no article."""
+def _element(tag: str, attributes: str, nested: bool = False) -> str:
+    """An element's name in a path: its tag, its class and id words, and ``!`` if text in it is no article.
+
+    An article is one whatever its class, unless it is ``nested`` in another, as comments are.
+    """
     values = [value for _, value in ATTRIBUTE.findall(attributes)]
-    outside = tag in OUTSIDE_TAGS or (tag not in ("html", "body") and any(map(_names_no_article, values)))
+    named = tag not in ("html", "body", "main") and (tag != "article" or nested)
+    outside = tag in OUTSIDE_TAGS or (named and any(map(_names_no_article, values)))
     return ("!" if outside else "") + ".".join([tag, *re.findall(r"[a-z]+", " ".join(values).lower())])
 
 
@@ -94,7 +102,7 @@ def text_slots(page: str) -> list[tuple[str, str]]:
         if not tag:
             continue
         closing = token[0][1] == "/"
-        name = tag if closing else _element(tag, token[2])
+        name = tag if closing else _element(tag, token[2], tag == "article" and any(t == tag for t, _ in stack))
         if tag not in INLINE or name[0] == "!" or (closing and any(t == tag and n[0] == "!" for t, n in stack[-1:])):
             close_block()
         if closing:
@@ -109,6 +117,33 @@ def text_slots(page: str) -> list[tuple[str, str]]:
                 _end_open(stack, tag)
             stack.append((tag, name))
     close_block()
+    return _with_main_element(blocks)
+
+
+def _with_main_element(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks, without the mark of elements that only their class puts outside but that hold the page.
+
+    Such an element has most of the page's text and a main heading or an article
+    in it; long comments or side bars have the first alone.
+    """
+    chars: Counter = Counter()
+    headed = set()
+    total = 0
+    for path, text in blocks:
+        parts = path.split("/")
+        if any(p[:1] == "!" and p[1:].split(".")[0] in OUTSIDE_TAGS for p in parts):
+            continue
+        total += len(text)
+        for i, part in enumerate(parts):
+            if part[:1] == "!":
+                element = "/".join(parts[:i + 1])
+                chars[element] += len(text)
+                if any(p.split(".")[0] in ("h1", *MAIN) for p in parts[i + 1:]):
+                    headed.add(element)
+    for element in sorted((e for e in headed if 2 * chars[e] > total), key=len, reverse=True):
+        before, _, name = element.rpartition("!")
+        blocks = [(before + name + path[len(element):] if f"{path}/".startswith(f"{element}/") else path, text)
+                  for path, text in blocks]
     return blocks
 
 

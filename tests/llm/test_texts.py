@@ -165,6 +165,20 @@ def test_page_texts_are_the_articles(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post category-social'><p>One</p></article>", "One"),
+    ("<article class='post social'><p>One</p><article class=comment>First!</article></article>", "One"),
+    ("<main class=widget><p>One</p></main>", "One"),
+    ("<div class='post tag-advertising category-search'><p>One</p></div>", "One"),
+    ("<div class='page social'><h1>Head</h1><p>Long text</p><div class=share>Send</div></div>", "Head Long text"),
+    ("<div class='post'><p>One</p></div><div class=comments><p>A long comment</p></div>", "One"),
+])
+def test_class_names_do_not_hide_the_article(spark, page, text):
+    """Made-up pages whose article has a class like that of a menu or an advert."""
+    pages = spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(pages).first()["text"] == text
+
+
 def test_wrappers_hold_repeated_and_optional_slots():
     slots = lambda *paths: html_text.fold([html_text.Slot(p, False, False, 1) for p in paths])
     merged = html_text.align(slots("h1", "p", "p", "foot"), slots("h1", "note", "p", "foot"))
