@@ -1,7 +1,7 @@
-"""Main text of web pages through wrappers inferred for each host.
+"""Main text of web pages through wrappers inferred for each template of a host.
 
-The pages of a host come from one template.  A page is read as a stream of text
-slots, each named by the elements around it.  Streams of the same host are
+The pages of a host come from a few templates, told apart by the slots they share.  A page is read as a stream of text
+slots, each named by the elements around it.  Streams of the same template are
 aligned one after the other into a union-free regular expression: slots that
 repeat in place become a repeated group, and slots that some pages lack become
 optional.  The wrapper then tells which of the host's slots hold the article, and
@@ -14,6 +14,7 @@ import html
 import json
 import re
 from collections import Counter
+from collections.abc import Iterable
 from difflib import SequenceMatcher
 from functools import lru_cache
 from typing import NamedTuple
@@ -40,6 +41,8 @@ OUTSIDE_NAMES = set(
     "notices pagination pager popup promo promoted promotion related reply replies respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert".split())
 MAIN = {"article", "main"}
+#: Elements that text is written in, unlike a bare line in a box.
+CONTENT = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption".split())
 #: Beginnings of class names that tell the topic of a text, not what the element is for.
 TOPICS = ("category-", "tag-")
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -184,25 +187,84 @@ def align(wrapper: list[Slot], other: list[Slot]) -> list[Slot]:
     return fold(merged)
 
 
+def _inside(path: str) -> bool:
+    """Whether text at this path can belong to an article."""
+    return "!" not in _after_main(path)
+
+
+def _tags(path: str) -> list[str]:
+    return [part.split(".")[0] for part in path.split("/")]
+
+
 def article_paths(wrapper: list[Slot]) -> set[str]:
     """Paths of the slots that hold the article.
 
     Text in menus, notices and the like is out.  Of the rest, what stands in an
     article or main element counts if there is any; else the element that holds
-    most of the host's text next to or below each other.
+    most of the template's text next to or below each other, and the paragraphs,
+    lists, tables and headings of the elements beside it.  Main headings always count.
     """
-    inside = [s for s in wrapper if "!" not in _after_main(s.path)]
-    named = [s for s in inside if MAIN.intersection(re.findall(r"(?:^|/)([a-z]+)", s.path))]
+    inside = [s for s in wrapper if _inside(s.path)]
+    titles = {s.path for s in inside if "h1" in _tags(s.path)}
+    named = {s.path for s in inside if MAIN.intersection(_tags(s.path))}
     if named:
-        return {s.path for s in named}
+        return named | titles
     chars: dict[str, int] = {}
     for slot in inside:
         holder = slot.path.rpartition("/")[0]
         chars[holder] = chars.get(holder, 0) + slot.chars
-    holder = max(chars, key=lambda h: (chars[h], h), default=None)
-    return {s.path for s in inside if s.path == holder or s.path.startswith(f"{holder}/") or not holder}
+    holder = max(chars, key=lambda h: (chars[h], h), default="")
+    around = holder.rpartition("/")[0]
+    below = lambda path, element: not element or path == element or path.startswith(f"{element}/")
+    return titles | {s.path for s in inside if below(s.path, holder) or (
+        below(s.path, around) and CONTENT.intersection(_tags(s.path[len(around):].lstrip("/"))))}
+
+
+class Templates:
+    """The wrappers of a host's templates, and which of them a page belongs to.
 
+    A page belongs to the template that has most of its slots outside menus and
+    the like, if that is half of the page's or the template's at least.  Pages
+    with an article or main element and pages without never share a template.
+    """
+
+    def __init__(self, wrappers: list[list[Slot]] = ()):
+        self.wrappers: list[list[Slot]] = []
+        self.sizes: list[int] = []
+        self.holding: dict[tuple[bool, str], set[int]] = {}
+        for wrapper in wrappers:
+            self._put(len(self.wrappers), wrapper)
+
+    @staticmethod
+    def _keys(paths: Iterable[str]) -> set[tuple[bool, str]]:
+        inside = {path for path in paths if _inside(path)}
+        named = any(MAIN.intersection(_tags(path)) for path in inside)
+        return {(named, path) for path in inside}
+
+    def _put(self, number: int, wrapper: list[Slot]) -> None:
+        keys = self._keys(s.path for s in wrapper)
+        self.wrappers[number:number + 1] = [wrapper]
+        self.sizes[number:number + 1] = [len(keys)]
+        for key in keys:
+            self.holding.setdefault(key, set()).add(number)
+
+    def find(self, paths: Iterable[str]) -> int | None:
+        keys = self._keys(paths)
+        shared = Counter(number for key in keys for number in self.holding.get(key, ()))
+        near = [(n / min(len(keys), self.sizes[i]), n, -i) for i, n in shared.items()
+                if 2 * n >= min(len(keys), self.sizes[i])]
+        return -max(near)[2] if near else None
+
+    def add(self, wrapper: list[Slot]) -> None:
+        """Align the wrapper with that of its template, or start a new one."""
+        number = self.find(s.path for s in wrapper)
+        if number is None:
+            self._put(len(self.wrappers), wrapper)
+        else:
+            self._put(number, align(self.wrappers[number], wrapper))
 
+
+@lru_cache(maxsize=100_000)
 def _after_main(path: str) -> str:
     """The path, with the page's own header marked, and an article's header, which has its title, not."""
     parts = path.split("/")
@@ -214,16 +276,17 @@ def _after_main(path: str) -> str:
     return "/".join(parts)
 
 
-def _merge(encoded: list[str]) -> list[Slot]:
-    wrapper: list[Slot] = []
-    for i, stream in enumerate(sorted(encoded)):
-        slots = [Slot(*s) for s in json.loads(stream)]
-        wrapper = align(wrapper, slots) if i else slots
-    return wrapper
+def _merge(encoded: list[str]) -> list[list[Slot]]:
+    templates = Templates()
+    for wrappers in sorted(encoded):
+        for wrapper in json.loads(wrappers):
+            if any(_inside(path) for path, *_ in wrapper):
+                templates.add([Slot(*s) for s in wrapper])
+    return templates.wrappers
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper``: the aligned slots of all pages of every host of ``pages(host, html)``.
+    """``host, wrappers``: the aligned slots of each template of every host of ``pages(host, html)``.
 
     Pages with the same slots are counted together where they are read.  The
     rest of a host is aligned in parts, and then the parts.
@@ -238,27 +301,39 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 slots = fold([Slot(path, False, False, len(text)) for path, text in text_slots(page.as_py() or "")])
                 kind = (host, tuple((s.path, s.repeated) for s in slots))
                 chars.setdefault(kind, Counter()).update({i: s.chars for i, s in enumerate(slots)})
-            rows = [(host, json.dumps([(path, repeated, False, total[i])
-                                       for i, (path, repeated) in enumerate(slots)]))
+            rows = [(host, json.dumps([[(path, repeated, False, total[i])
+                                        for i, (path, repeated) in enumerate(slots)]]))
                     for (host, slots), total in chars.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["host", "wrapper"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["host", "wrappers"])
 
     def merge(table):
         import pyarrow as pa
 
-        merged = json.dumps(_merge(table.column("wrapper").to_pylist()))
-        return pa.table({"host": table.column("host")[:1], "wrapper": pa.array([merged])})
+        merged = json.dumps(_merge(table.column("wrappers").to_pylist()))
+        return pa.table({"host": table.column("host")[:1], "wrappers": pa.array([merged])})
 
-    schema = "host string, wrapper string"
+    schema = "host string, wrappers string"
     parts = (pages.mapInArrow(streams, schema)
-             .withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)))
+             .withColumn("part", F.pmod(F.xxhash64("wrappers"), F.lit(PARTS)))
              .groupBy("host", "part").applyInArrow(merge, schema))
     return parts.groupBy("host").applyInArrow(merge, schema)
 
 
 @lru_cache(maxsize=1_000)
-def _stored_paths(wrapper: str) -> set[str]:
-    return article_paths([Slot(*s) for s in json.loads(wrapper)])
+def _stored_templates(wrappers: str) -> tuple[Templates, list[set[str]]]:
+    templates = Templates([[Slot(*s) for s in wrapper] for wrapper in json.loads(wrappers)])
+    return templates, [article_paths(wrapper) for wrapper in templates.wrappers]
+
+
+def _article(blocks: list[tuple[str, str]], wrappers: str) -> str:
+    """The page's text at its template's article slots, or at its own if it has none of those."""
+    templates, articles = _stored_templates(wrappers)
+    number = templates.find({path for path, _ in blocks})
+    text = "" if number is None else " ".join(t for path, t in blocks if path in articles[number])
+    if not text:
+        own = article_paths([Slot(path, False, False, len(t)) for path, t in blocks])
+        text = " ".join(t for path, t in blocks if path in own)
+    return text
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -267,7 +342,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     The text is that of the article's blocks, joined by blanks in page order,
     with character references decoded and white space collapsed.  Pages without
     an article, NULL and empty ones have an empty text.  Pages whose ``url`` is
-    NULL or names no host share one wrapper.  Repeated rows stay repeated.
+    NULL or names no host are sorted into templates together.  Repeated rows stay repeated.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^:/?#]+)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
@@ -277,13 +352,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            texts = []
-            for page, wrapper in zip(batch.column("html"), batch.column("wrapper")):
-                article = _stored_paths(wrapper.as_py())
-                texts.append(" ".join(t for path, t in text_slots(page.as_py() or "") if path in article))
+            texts = [_article(text_slots(page.as_py() or ""), wrappers.as_py())
+                     for page, wrappers in zip(batch.column("html"), batch.column("wrappers"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return hosted.join(wrappers, "host").select("page_id", "url", "html", "wrapper").mapInArrow(
+    return hosted.join(wrappers, "host").select("page_id", "url", "html", "wrappers").mapInArrow(
         read, "page_id long, url string, text string, n_chars long")

@@ -179,6 +179,19 @@ def test_class_names_do_not_hide_the_article(spark, page, text):
     assert html_text.extract_text(pages).first()["text"] == text
 
 
+def test_each_template_of_a_host_has_its_own_article(spark):
+    """Made-up pages with an article element, two templates without, and a title and section beside the text."""
+    made = [("<nav>Home</nav><article><p>One</p></article>", "One"),
+            ("<nav>Home</nav><div class=story><p>Two, and much longer than all others here</p></div>", "Two, and much longer than all others here"),
+            ("<nav>Home</nav><div class=recipe><ul><li>Three</ul></div>", "Three"),
+            ("<nav>Home</nav><h1>Title</h1><div class=story><p>Four</p></div><section><p>Five</p></section>", "Title Four Five")]
+    for url in ("http://a.example/", None):
+        pages = spark.createDataFrame([(i, url, page) for i, (page, _) in enumerate(made)],
+                                      "page_id long, url string, html string")
+        found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+        assert found == {i: text for i, (_, text) in enumerate(made)}
+
+
 def test_wrappers_hold_repeated_and_optional_slots():
     slots = lambda *paths: html_text.fold([html_text.Slot(p, False, False, 1) for p in paths])
     merged = html_text.align(slots("h1", "p", "p", "foot"), slots("h1", "note", "p", "foot"))
