@@ -18,6 +18,8 @@ from shoplens.plans.jobs import read_table
 from shoplens.session import materialize
 
 MIN_QUALITY = 0.3
+#: Column for the number of a row while near duplicates are sought.
+ROW = "_row_number"
 
 
 def _documents(rows: DataFrame, like: DataFrame) -> DataFrame:
@@ -35,9 +37,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of every near-duplicate group: that with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, stored with them.  So one row
+    stays where several have the same ``doc_id`` and text, and rows without a
+    ``doc_id`` count like any other, but give way to one that has it.
+    """
+    rows = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    first = (groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)).alias("first")))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
