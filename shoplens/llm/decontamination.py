@@ -37,7 +37,7 @@ def words_of(text: str | None) -> list[bytes]:
 class ItemAutomaton:
     """Suffix automaton over the words of all items, with the windows that end in each state."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.window = window
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [0], [0]
@@ -47,7 +47,7 @@ class ItemAutomaton:
             for word in words:
                 last = self._extend(last, word)
         #: Items by the state that holds one of their windows, and by the window's length.
-        self.windows: dict[int, dict[int, set[str]]] = {}
+        self.windows: dict[int, dict[int, set[str | None]]] = {}
         for item_id, words in worded:
             size = min(window, len(words))
             state = length = 0
@@ -134,10 +134,10 @@ class ItemAutomaton:
                     while spans and spans[-1][1] >= start:
                         start = min(start, spans.pop()[0])
                     spans.append((start, stop))
-        return spans, set().union(*(self.windows[s][size] for size, s in found))
+        return spans, set().union(*(self.windows[s][size] for size, s in found)) - {None}
 
 
-def _automaton(items: list[tuple[str, str]], window: int) -> ItemAutomaton:
+def _automaton(items: list[tuple[str | None, str]], window: int) -> ItemAutomaton:
     key = (window, len(items), zlib.crc32(repr(items).encode()))
     if key not in _automata:
         _automata.clear()
@@ -145,15 +145,16 @@ def _automaton(items: list[tuple[str, str]], window: int) -> ItemAutomaton:
     return _automata[key]
 
 
-def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str, str]]]:
+def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str]]]:
     """The items in blocks of bounded size, each read on its own."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
-        "item_id is not null and text is not null")
+        "text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = size // AUTOMATON_CHARS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     for i in range(count):
-        yield sorted((r["item_id"], r["text"]) for r in items.where(block == i).collect())
+        yield sorted(((r["item_id"], r["text"]) for r in items.where(block == i).collect()),
+                     key=lambda item: (item[0] is None, item[0] or "", item[1]))
 
 
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame,
@@ -165,7 +166,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame,
     item.  ``spans`` lists the runs of hit words as start and stop positions in
     turn, ``items`` the items found, sorted; ``document`` holds all columns of
     the row, whatever their names.  NULL and empty texts have no words; so have
-    such items, which are never found.
+    such items, which are never found.  Items without an ``item_id`` mark words
+    like any other, but are not listed.
     """
     spark = docs.sparkSession
     found = docs.select(F.struct("*").alias("document"), F.lit(0).cast("long").alias("n_words"),

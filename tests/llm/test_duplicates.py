@@ -140,3 +140,10 @@ def test_benchmark_words_equal_brute_force(spark, docs, texts, chars, monkeypatc
         assert len(decontamination.words_of(row["text"])) == n_words - n_hit and row["score"] == "x"
     assert decontamination.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert decontamination.contamination_report(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_without_an_id_mark_words_too(spark):
+    docs = spark.createDataFrame([(1, "so a b c d then e f"), (2, "other")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "a b c"), (None, "c d"), (7, "e f")], "item_id long, text string")
+    found = decontamination.find_benchmark_words(docs, benchmark).orderBy("document.doc_id").collect()
+    assert [(r["spans"], r["items"]) for r in found] == [([1, 5, 6, 8], ["7"]), ([], [])]
