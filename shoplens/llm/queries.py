@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import (decontamination, html_text, packing, quality, simhash, substring_dedup,
-                          token_counts, token_files, toxicity, training, winnowing)
+from shoplens.llm import (decontamination, html_text, line_dedup, packing, quality, simhash,
+                          substring_dedup, token_counts, token_files, toxicity, training, winnowing)
 from shoplens.plans.jobs import read_table
 from shoplens.session import new_scratch_dir
 
@@ -81,3 +81,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"),
                                   tokenizer_path(BYTE_TOKENIZER), PACKED_END)
+
+
+def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that stand in an earlier one, and what stays without them."""
+    return line_dedup.line_report(read_table(spark, tables_dir, "documents"))
