@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.worker_memory import remembered
 from shoplens.session import materialize
 
 WINDOW_WORDS = 10
@@ -27,8 +28,6 @@ WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32
                 for b in range(256))
 
-_automata: dict[tuple, "ItemAutomaton"] = {}
-
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").translate(_NORMAL).split()
@@ -138,11 +137,8 @@ class ItemAutomaton:
 
 
 def _automaton(items: list[tuple[str | None, str]], window: int) -> ItemAutomaton:
-    key = (window, len(items), zlib.crc32(repr(items).encode()))
-    if key not in _automata:
-        _automata.clear()
-        _automata[key] = ItemAutomaton(items, window)
-    return _automata[key]
+    key = ("automaton", window, len(items), zlib.crc32(repr(items).encode()))
+    return remembered(key, lambda: ItemAutomaton(items, window))
 
 
 def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str]]]:

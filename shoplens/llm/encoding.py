@@ -22,6 +22,8 @@ from unicodedata import normalize
 import numpy as np
 import pyarrow as pa
 
+from shoplens.llm.worker_memory import remembered
+
 PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 #: White space other than blank and line feed.  A run that mixes them may be one token, so a
 #: text holding any is encoded in one go.
@@ -35,8 +37,6 @@ JOINED_PIECES = 2_000
 #: Characters handled at once, so that memory follows this and the longest text.
 SLICE_CHARS = 2_000_000
 
-_encoders: dict[str, "PieceEncoder"] = {}
-
 
 def tokenizer_definition(path: str) -> str:
     """The tokenizer file's JSON, read where the job is planned; workers get it with the task."""
@@ -180,10 +180,7 @@ class PieceEncoder:
 
 def encoder(definition: str) -> PieceEncoder:
     """This worker's encoder for a tokenizer, made once."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = PieceEncoder(definition)
-    return _encoders[definition]
+    return remembered(("encoder", definition), lambda: PieceEncoder(definition))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

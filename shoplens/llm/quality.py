@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from shoplens.llm import training
+from shoplens.llm.worker_memory import remembered
 
 #: Labelled documents that the model is fitted on at most.
 SAMPLE_ROWS = 20_000
@@ -46,15 +47,12 @@ class _Forms(dict):
         return packed
 
 
-_forms = _Forms()
-
-
 def text_ngrams(text: str) -> np.ndarray:
     """Buckets of the text's distinct form n-grams of one and two words, sorted."""
     words = text.split()
     if not words:
         return np.zeros(0, np.uint32)
-    hashed = np.fromiter(map(_forms.__getitem__, words), np.uint64, len(words))
+    hashed = np.fromiter(map(remembered("word forms", _Forms).__getitem__, words), np.uint64, len(words))
     forms = hashed & np.uint64(0xFFFFFFFF)
     forms[1:][hashed[1:] == hashed[:-1]] = REPEATED
     pairs = forms[:-1] * np.uint64(0x9E3779B97F4A7C15) + forms[1:]
