@@ -109,12 +109,17 @@ class Warehouse:
         """
         self.switch(table, self.stage(table, df))
 
-    def stage(self, table: str, df: DataFrame) -> str:
+    def stage(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write the table's next contents to a new folder, for ``switch``; returns the folder."""
         new = f"{self.root}/_new/{table}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(new)
+        df.write.partitionBy(*partition_by).parquet(new)
         return new
 
+    def discard(self, path: str) -> None:
+        """Delete a folder of intermediate rows that the caller has written in this run."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def switch(self, table: str, new: str) -> None:
         """Let the staged folder ``new`` take the table's place."""
         old = f"{self.root}/_replaced/{new.rsplit('/', 1)[-1]}"

@@ -1,19 +1,14 @@
 """Running figures maintained as feed files arrive.
 
-* ``review_totals``: review count, points and last landing time per product,
-  kept by Structured Streaming's own state store (checkpointed, so a restart
-  neither loses nor double-counts a file).
-* ``late_by_arrival``: shipment-order pairs and late pairs per landing day,
-  the order side read once into a compact per-order table and each batch
-  broadcast to it behind a size check.
+* ``review_totals``: review count, points and last landing time per product.
+* ``late_by_arrival``: shipment-order pairs and late pairs per landing day.
 * ``review_leader``: after each landing time, the product with the most
-  reviews so far.  The leader is a global maximum, so it cannot be kept by a
-  per-key state store without funnelling every row through one group;
-  instead each micro-batch combines per-product running totals (a keyed
-  change log) with the batch's per-product increments.
+  reviews so far.
 
-Results are written per micro-batch to change logs (``incremental.ChangeLog``)
-so replays are idempotent; ``ChangeLog.current()`` reads the result.
+The first two are sums by key, kept by Structured Streaming's own state store;
+each batch upserts the figures that changed.  The leader is a global maximum,
+which a store by key could not keep without sending every row through one group;
+instead each batch combines the products' stored counts with its own.
 """
 
 from __future__ import annotations
@@ -24,23 +19,29 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import rules
-from shoplens.operators.dedup import latest_per_key
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import new_scratch_dir
-from shoplens.streaming.incremental import ChangeLog, stream_id
-
-REVIEW_TOTALS = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("num_reviews", T.LongType()),
-    T.StructField("review_points", T.LongType()),
-    T.StructField("last_received_at", T.TimestampType())])
-LATE_BY_DAY = T.StructType([
-    T.StructField("received_date", T.DateType()), T.StructField("pairs", T.LongType()),
-    T.StructField("late_pairs", T.LongType())])
-LEADERS = T.StructType([
-    T.StructField("received_at", T.TimestampType()), T.StructField("product_id", T.LongType()),
-    T.StructField("num_reviews", T.LongType())])
-PRODUCT_TOTALS = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("num_reviews", T.LongType())])
+from shoplens.streaming.tables import StreamedTable, batch_name
+
+#: The batch that a row was written by.  A repeated batch must not build on its own rows.
+BATCH = "_batch"
+
+
+def _figures(warehouse: Warehouse, name: str, columns: str, order_col: str, block: str = "0") -> StreamedTable:
+    """A table of running figures by its first column; they only grow, so the greatest is the latest."""
+    schema = T.StructType.fromDDL(f"{columns}, {BATCH} string")
+    return StreamedTable(warehouse, name, schema, schema.fieldNames()[0], order_col, block)
+
+
+def _check_owner(table: StreamedTable, batch: str) -> None:
+    """Raise ``ValueError`` if another stream keeps its figures in ``table``.
+
+    A new checkpoint would count from nothing over the stored figures.
+    """
+    stream, number = batch.rsplit("-", 1)
+    if number == "0" and table.read().where(~F.startswith(BATCH, F.lit(stream))).limit(1).count():
+        raise ValueError(f"{table.name} holds the figures of another stream; "
+                         "resume from its checkpoint or start a new table")
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool
@@ -52,29 +53,35 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool
     return writer.start()
 
 
-def review_totals_log(warehouse: Warehouse, name: str = "review_totals") -> ChangeLog:
-    # Counts only grow, so the row with the largest count is a product's latest.
-    return ChangeLog(warehouse, name, REVIEW_TOTALS, key="product_id", order_col="num_reviews")
+def _keep(figures: DataFrame, target: StreamedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Upsert the figures that each batch changes."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, batch_id)
+        _check_owner(target, name)
+        target.merge(batch.withColumn(BATCH, F.lit(name)), name)
+
+    return _start(figures, apply, checkpoint, "update", available_now)
+
+
+def review_totals_table(warehouse: Warehouse, name: str = "review_totals") -> StreamedTable:
+    return _figures(warehouse, name, "product_id long, num_reviews long, review_points long, "
+                    "last_received_at timestamp", "num_reviews", "product_id div 1000000")
 
 
-def review_totals(reviews: DataFrame, target: ChangeLog, checkpoint: str,
+def review_totals(reviews: DataFrame, target: StreamedTable, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Keep ``num_reviews``, ``review_points`` and ``last_received_at`` per
     product from a stream of review rows."""
     totals = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("num_reviews"), F.sum("review").alias("review_points"),
         F.max("received_at").alias("last_received_at"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target.claim(stream_id(batch), batch_id)
-        target.write_batch(batch, batch_id)
-
-    return _start(totals, apply, checkpoint, "update", available_now)
+    return _keep(totals, target, checkpoint, available_now)
 
 
-def late_by_arrival_log(warehouse: Warehouse, name: str = "late_by_arrival") -> ChangeLog:
-    # Each batch stores its own per-day increments; a day's figure is their sum.
-    return ChangeLog(warehouse, name, LATE_BY_DAY, key="received_date", sum_values=True)
+def late_by_arrival_table(warehouse: Warehouse, name: str = "late_by_arrival") -> StreamedTable:
+    return _figures(warehouse, name, "received_date date, pairs long, late_pairs long", "pairs",
+                    "year(received_date)")
 
 
 def compact_order_side(spark: SparkSession, orders: DataFrame) -> DataFrame:
@@ -87,46 +94,36 @@ def compact_order_side(spark: SparkSession, orders: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def late_by_arrival(shipments: DataFrame, order_side: DataFrame, target: ChangeLog,
+def late_by_arrival(shipments: DataFrame, order_side: DataFrame, target: StreamedTable,
                     checkpoint: str, late_days: int = rules.LATE_DAYS,
                     available_now: bool = True) -> StreamingQuery:
     """Pairs and late pairs per UTC landing day of the shipment rows.
 
-    Each micro-batch is joined to the order side on its own, and Spark chooses
-    how by the batch's size.  Every row counts under its own landing day however
-    late it arrives; no watermark drops anything.
+    Every row counts under its own landing day however late it arrives; no
+    watermark drops anything.
     """
     late = rules.is_late(late_days=late_days)
+    per_day = (shipments.join(order_side, "order_id")
+               .groupBy(rules.utc_date("received_at").alias("received_date"))
+               .agg(F.sum("order_rows").alias("pairs"),
+                    F.sum(F.when(late, F.col("order_rows")).otherwise(0)).alias("late_pairs")))
+    return _keep(per_day, target, checkpoint, available_now)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        ships = batch.select("order_id", "shipment_date", "delivery_date", "received_at")
-        target.claim(stream_id(batch), batch_id)
-        joined = order_side.join(ships, "order_id", "inner")
-        per_day = joined.groupBy(rules.utc_date("received_at").alias("received_date")).agg(
-            F.sum("order_rows").cast("long").alias("pairs"),
-            F.sum(F.when(late, F.col("order_rows")).otherwise(0)).cast("long")
-            .alias("late_pairs"))
-        target.write_batch(per_day, batch_id)
-
-    writer = shipments.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
 
+def leader_tables(warehouse: Warehouse, prefix: str = "review_leader") -> tuple[StreamedTable, StreamedTable]:
+    """(leaders per landing time, per-product running counts).
 
-def leader_logs(warehouse: Warehouse, prefix: str = "review_leader"
-                ) -> tuple[ChangeLog, ChangeLog]:
-    """(leaders per landing time, per-product running totals)."""
-    leaders = ChangeLog(warehouse, f"{prefix}/leaders", LEADERS, key="received_at",
-                        order_col="num_reviews")
-    totals = ChangeLog(warehouse, f"{prefix}/totals", PRODUCT_TOTALS, key="product_id",
-                       order_col="num_reviews")
-    return leaders, totals
+    A count stands beside the one before its last batch, where a repeated batch starts.
+    """
+    return (_figures(warehouse, f"{prefix}/leaders", "received_at timestamp, product_id long, num_reviews long",
+                     "num_reviews", "year(received_at)"),
+            _figures(warehouse, f"{prefix}/counts", "product_id long, num_reviews long, before_batch long",
+                     "num_reviews", "product_id div 1000000"))
 
 
 def leaders_for_batch(batch: DataFrame, prior_totals: DataFrame,
-                      prior_leader: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Leaders at each landing time of a batch and the products' new totals.
+                      prior_leader: DataFrame) -> DataFrame:
+    """Leaders at each landing time of a batch.
 
     ``batch``: its reviews counted as ``n`` by ``product_id`` and ``received_at``;
     ``prior_totals``: running count per product before the batch;
@@ -160,57 +157,50 @@ def leaders_for_batch(batch: DataFrame, prior_totals: DataFrame,
     reaching = candidates.join(leading.select(F.col("lead").alias("num_reviews")).distinct(),
                                "num_reviews", "left_semi")
     c, t = reaching.alias("c"), leading.alias("t")
-    leaders = (t.join(c, (F.col("c.num_reviews") == F.col("t.lead"))
-                      & (F.col("c.received_at") <= F.col("t.received_at")))
-               .groupBy(F.col("t.received_at").alias("received_at"))
-               .agg(F.min("c.product_id").alias("product_id"),
-                    F.max("t.lead").alias("num_reviews")))
-    new_totals = events.groupBy("product_id").agg(F.max("num_reviews").alias("num_reviews"))
-    return leaders, new_totals
+    return (t.join(c, (F.col("c.num_reviews") == F.col("t.lead"))
+                   & (F.col("c.received_at") <= F.col("t.received_at")))
+            .groupBy(F.col("t.received_at").alias("received_at"))
+            .agg(F.min("c.product_id").alias("product_id"),
+                 F.max("t.lead").alias("num_reviews")))
 
 
-def review_leader(reviews: DataFrame, leaders: ChangeLog, totals: ChangeLog, checkpoint: str,
-                  available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+def review_leader(reviews: DataFrame, leaders: StreamedTable, totals: StreamedTable, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
     """Track the most-reviewed product after every landing time.
 
     Files must land in landing-time order with all rows of one landing time
     together, as the feed delivers them; a file older than a recorded
-    leader fails the batch instead of rewriting history.  Every
-    ``compact_every`` batches the state logs are compacted through the
-    previous batch, so each batch reads a base plus a bounded tail; a
-    replayed batch still sees exactly the state before it.
+    leader fails the batch instead of rewriting history.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals.claim(stream_id(batch), batch_id)
-        if compact_every and batch_id and batch_id % compact_every == 0:
-            totals.compact(through=batch_id - 1)
-            leaders.compact(through=batch_id - 1)
-        prior_totals = latest_per_key(totals.log(before_batch=batch_id).drop("_batch"),
-                                      "product_id", "num_reviews")
-        last = leaders.log(before_batch=batch_id).orderBy(F.desc("received_at")).limit(1)
+        name = batch_name(batch, batch_id)
+        _check_owner(totals, name)
         # The files are parsed once; everything below reads these counts.
         counts = (batch.groupBy("product_id", "received_at").agg(F.count(F.lit(1)).alias("n"))
                   .persist())
         try:
-            store(counts, prior_totals, last, batch_id)
+            store(counts, name)
         finally:
             counts.unpersist()
 
-    def store(counts: DataFrame, prior_totals: DataFrame, last: DataFrame, batch_id: int) -> None:
+    def store(counts: DataFrame, name: str) -> None:
+        own = F.col(BATCH) == name
+        before = totals.read().select("product_id", F.when(own, F.col("before_batch"))
+                                      .otherwise(F.col("num_reviews")).alias("num_reviews"))
+        last = leaders.read().where(~own).drop(BATCH).orderBy(F.desc("received_at")).limit(1)
         last_time = last.select("received_at").first()
         first_time = counts.agg(F.min("received_at")).first()[0]
         if last_time is not None and first_time is not None and first_time <= last_time[0]:
             raise ValueError(f"review file landed at {first_time} arrived after the leader "
                              f"for {last_time[0]} was recorded; files must land in order")
-        lead, new_totals = leaders_for_batch(counts, prior_totals, last.drop("_batch"))
-        leaders.write_batch(lead, batch_id)
-        totals.write_batch(new_totals, batch_id)
+        leaders.merge(leaders_for_batch(counts, before, last).withColumn(BATCH, F.lit(name)), name)
+        known = F.coalesce("num_reviews", F.lit(0))
+        added = counts.groupBy("product_id").agg(F.sum("n").alias("added")).join(before, "product_id", "left")
+        totals.merge(added.select("product_id", (known + F.col("added")).alias("num_reviews"),
+                                  known.alias("before_batch"), F.lit(name).alias(BATCH)), name)
 
-    writer = (reviews.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    return _start(reviews, apply, checkpoint, "append", available_now)
 
 
 def run(query: StreamingQuery) -> None:
