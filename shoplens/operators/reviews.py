@@ -8,7 +8,7 @@ partial row per task, not one task holding its reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import rules
@@ -69,3 +69,50 @@ def out_of_range_scores(reviews: DataFrame, low: int = 1, high: int = 5) -> Data
     r = F.col("review")
     return (reviews.where((r < low) | (r > high))
             .groupBy("product_id", "review").agg(F.count(F.lit(1)).alias("bad_reviews")))
+
+
+def leaders_over_time(batch: DataFrame, prior_totals: DataFrame | None = None,
+                      prior_leader: DataFrame | None = None) -> DataFrame:
+    """``received_at, product_id, num_reviews`` of the most-reviewed product at each landing time.
+
+    ``batch``: reviews counted as ``n`` by ``product_id`` and ``received_at``;
+    ``prior_totals``: running count per product before them;
+    ``prior_leader``: the last leader row before them.
+
+    Counts only grow, so the leading count M(t) is the running maximum of the
+    products' counts, and the leader at t is the lowest id among products
+    whose running count reached exactly M(t) at or before t.  Only products
+    that touch the maximum are ever joined to the landing times, so no pairs
+    beyond ties are formed.
+    """
+    if prior_totals is None:
+        prior_totals = batch.select("product_id", F.lit(0).alias("num_reviews")).limit(0)
+    if prior_leader is None:
+        prior_leader = batch.withColumnRenamed("n", "num_reviews").limit(0)
+    before = prior_totals.join(batch.select("product_id").distinct(), "product_id", "left_semi")
+    by_product = Window.partitionBy("product_id").orderBy("received_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    events = (batch.join(before.withColumnRenamed("num_reviews", "base"), "product_id", "left")
+              .select("product_id", "received_at",
+                      (F.coalesce("base", F.lit(0)) + F.sum("n").over(by_product))
+                      .alias("num_reviews")))
+    carried = prior_leader.select("product_id", "received_at", "num_reviews")
+    candidates = events.unionByName(carried)
+    # One row per landing time of this batch plus the carried leader: a
+    # small, single-partition running maximum.
+    per_time = (events.groupBy("received_at").agg(F.max("num_reviews").alias("top"))
+                .withColumn("in_batch", F.lit(True))
+                .unionByName(carried.select("received_at", F.col("num_reviews").alias("top"),
+                                            F.lit(False).alias("in_batch"))))
+    in_time = Window.orderBy("received_at", "in_batch").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    leading = (per_time.select("received_at", "in_batch", F.max("top").over(in_time).alias("lead"))
+               .where("in_batch").drop("in_batch"))
+    reaching = candidates.join(leading.select(F.col("lead").alias("num_reviews")).distinct(),
+                               "num_reviews", "left_semi")
+    c, t = reaching.alias("c"), leading.alias("t")
+    return (t.join(c, (F.col("c.num_reviews") == F.col("t.lead"))
+                   & (F.col("c.received_at") <= F.col("t.received_at")))
+            .groupBy(F.col("t.received_at").alias("received_at"))
+            .agg(F.min("c.product_id").alias("product_id"),
+                 F.max("t.lead").alias("num_reviews")))

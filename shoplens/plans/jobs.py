@@ -21,7 +21,7 @@ from shoplens.operators import holidays, orders as order_ops, quality, reviews a
 from shoplens.operators import shipments as ship_ops
 from shoplens.operators.dedup import latest_per_key
 from shoplens.operators.pairs import order_shipment_pairs
-from shoplens.plans import checks, reports
+from shoplens.plans import checks, history, reports
 
 ORDERS, REVIEWS, SHIPMENTS = "feed_orders", "feed_reviews", "feed_shipment_deliveries"
 PRODUCTS, DATES = "dim_products", "dim_dates"
@@ -271,6 +271,25 @@ def order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("last_delivery").alias("last_delivery_date")))
 
 
+# --- deliveries over time --------------------------------------------------------
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, changed, unchanged and surplus records of every landed file, so that a re-sent or
+    partial delivery is noticed."""
+    return history.delivery_audit(*_t(spark, tables_dir, ORDERS, REVIEWS, SHIPMENTS))
+
+
+def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order and shipment, with the time in which it was current."""
+    return history.fact_history(*_t(spark, tables_dir, ORDERS, SHIPMENTS))
+
+
+def reports_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily reports' figures as known at the end of every past day, to explain figures
+    that later deliveries changed."""
+    return history.reports_as_known(*_t(spark, tables_dir, ORDERS, REVIEWS, SHIPMENTS, DATES))
+
+
 JOBS = (
     "agg_public_holiday", "agg_public_holiday_by_year", "agg_shipments",
     "agg_shipments_at_least", "agg_shipments_backfill", "best_performing_product",
@@ -281,4 +300,5 @@ JOBS = (
     "product_name_violations", "review_score_out_of_range", "exact_duplicate_rows",
     "date_order_anomalies", "shipping_lag_distribution", "constraint_violations",
     "customer_order_frequency", "product_sales_by_month", "order_fulfilment",
+    "delivery_audit", "fact_history", "reports_as_known",
 )

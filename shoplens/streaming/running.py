@@ -13,12 +13,13 @@ instead each batch combines the products' stored counts with its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import rules
+from shoplens.operators.reviews import leaders_over_time
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import new_scratch_dir
 from shoplens.streaming.tables import StreamedTable, batch_name
@@ -121,49 +122,6 @@ def leader_tables(warehouse: Warehouse, prefix: str = "review_leader") -> tuple[
                      "num_reviews", "product_id div 1000000"))
 
 
-def leaders_for_batch(batch: DataFrame, prior_totals: DataFrame,
-                      prior_leader: DataFrame) -> DataFrame:
-    """Leaders at each landing time of a batch.
-
-    ``batch``: its reviews counted as ``n`` by ``product_id`` and ``received_at``;
-    ``prior_totals``: running count per product before the batch;
-    ``prior_leader``: the last leader row before it (empty at the start).
-
-    Counts only grow, so the leading count M(t) is the running maximum of the
-    products' counts, and the leader at t is the lowest id among products
-    whose running count reached exactly M(t) at or before t.  Only products
-    that touch the maximum are ever joined to the landing times, so no pairs
-    beyond ties are formed.
-    """
-    before = prior_totals.join(batch.select("product_id").distinct(), "product_id", "left_semi")
-    by_product = Window.partitionBy("product_id").orderBy("received_at").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    events = (batch.join(before.withColumnRenamed("num_reviews", "base"), "product_id", "left")
-              .select("product_id", "received_at",
-                      (F.coalesce("base", F.lit(0)) + F.sum("n").over(by_product))
-                      .alias("num_reviews")))
-    carried = prior_leader.select("product_id", "received_at", "num_reviews")
-    candidates = events.unionByName(carried)
-    # One row per landing time of this batch plus the carried leader: a
-    # small, single-partition running maximum.
-    per_time = (events.groupBy("received_at").agg(F.max("num_reviews").alias("top"))
-                .withColumn("in_batch", F.lit(True))
-                .unionByName(carried.select("received_at", F.col("num_reviews").alias("top"),
-                                            F.lit(False).alias("in_batch"))))
-    in_time = Window.orderBy("received_at", "in_batch").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    leading = (per_time.select("received_at", "in_batch", F.max("top").over(in_time).alias("lead"))
-               .where("in_batch").drop("in_batch"))
-    reaching = candidates.join(leading.select(F.col("lead").alias("num_reviews")).distinct(),
-                               "num_reviews", "left_semi")
-    c, t = reaching.alias("c"), leading.alias("t")
-    return (t.join(c, (F.col("c.num_reviews") == F.col("t.lead"))
-                   & (F.col("c.received_at") <= F.col("t.received_at")))
-            .groupBy(F.col("t.received_at").alias("received_at"))
-            .agg(F.min("c.product_id").alias("product_id"),
-                 F.max("t.lead").alias("num_reviews")))
-
-
 def review_leader(reviews: DataFrame, leaders: StreamedTable, totals: StreamedTable, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Track the most-reviewed product after every landing time.
@@ -194,7 +152,7 @@ def review_leader(reviews: DataFrame, leaders: StreamedTable, totals: StreamedTa
         if last_time is not None and first_time is not None and first_time <= last_time[0]:
             raise ValueError(f"review file landed at {first_time} arrived after the leader "
                              f"for {last_time[0]} was recorded; files must land in order")
-        leaders.merge(leaders_for_batch(counts, before, last).withColumn(BATCH, F.lit(name)), name)
+        leaders.merge(leaders_over_time(counts, before, last).withColumn(BATCH, F.lit(name)), name)
         known = F.coalesce("num_reviews", F.lit(0))
         added = counts.groupBy("product_id").agg(F.sum("n").alias("added")).join(before, "product_id", "left")
         totals.merge(added.select("product_id", (known + F.col("added")).alias("num_reviews"),
