@@ -1,9 +1,9 @@
 """Text quality from a linear classifier on naive Bayes features.
 
 N-gram indicators are scaled by the log ratio of their frequency in good and bad
-texts, and a support vector machine is fitted on them.  The n-grams run over the
-words' forms (capitals, small letters, digits, marks), where junk shows: shouting,
-symbol noise, tables and repeated words look alike in every language.
+texts, and a support vector machine is fitted on them.  Beside the words themselves
+there are n-grams of their forms (capitals, small letters, digits, marks), because
+shouting, symbol noise, tables and repeated words look alike in every language.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ REPEATED = zlib.crc32(b"=")
 def word_form(word: str) -> str:
     """Runs of capitals, small letters and digits as ``A``, ``a`` and ``0``; marks stay."""
     bare = word.rstrip(".,;:!?*#%&$")
-    marks = word[len(bare):][:8]
+    marks = word[len(bare):]
     if bare.isalpha():
         if bare.islower():
             return "a" + marks
         if bare.isupper():
             return "A" + marks
     kinds = "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
-                    for c in bare[:40])
+                    for c in bare)
     return re.sub(r"([Aa0])\1+", r"\1", kinds) + marks
 
 
@@ -48,7 +48,7 @@ class _Forms(dict):
 
 
 def text_ngrams(text: str) -> np.ndarray:
-    """Buckets of the text's distinct form n-grams of one and two words, sorted."""
+    """Buckets of the text's distinct words, and of its form n-grams of one and two words, sorted."""
     words = text.split()
     if not words:
         return np.zeros(0, np.uint32)
@@ -56,7 +56,8 @@ def text_ngrams(text: str) -> np.ndarray:
     forms = hashed & np.uint64(0xFFFFFFFF)
     forms[1:][hashed[1:] == hashed[:-1]] = REPEATED
     pairs = forms[:-1] * np.uint64(0x9E3779B97F4A7C15) + forms[1:]
-    mixed = pd.unique(np.concatenate([forms, pairs])) * np.uint64(0xD6E8FEB86659FD93)
+    own = (hashed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = pd.unique(np.concatenate([forms, pairs, own])) * np.uint64(0xD6E8FEB86659FD93)
     return np.unique(mixed >> np.uint64(64 - training.BUCKET_BITS)).astype(np.uint32)
 
 
@@ -64,11 +65,16 @@ class NaiveBayesSvm:
     """Hinge loss by dual coordinate descent on indicators scaled by log-count ratios."""
 
     def __init__(self, buckets: int = training.BUCKETS):
-        self.weights = np.zeros(buckets, np.float32)
+        self.weights = self.ratio = np.zeros(buckets, np.float32)
         self.bias, self.slope, self.shift = 0.0, 0.0, 0.0
 
+    def _scaled(self, terms: np.ndarray) -> np.ndarray:
+        """The terms' log-count ratios, brought to length 1, so terms that tell nothing don't dilute the others."""
+        ratio = self.ratio[terms]
+        return ratio / max(float(np.sqrt(ratio @ ratio)), 1e-6)
+
     def decision(self, terms: np.ndarray) -> float:
-        return float(self.weights[terms].sum() / np.sqrt(max(len(terms), 1)) + self.bias)
+        return float(self.weights[terms] @ self._scaled(terms) + self.bias)
 
     def probability(self, terms: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.decision(terms) + self.shift, -30, 30))))
@@ -83,9 +89,10 @@ class NaiveBayesSvm:
                              minlength=buckets) + 1.0 for side in (0, 1)]
         ratio = (np.log(count[1] / count[1].sum()) - np.log(count[0] / count[0].sum())).astype(np.float32)
         ratio[count[0] + count[1] < 4] = 0
+        self.ratio = ratio
         signs = 2.0 * labels - 1
         weights, bias, dual = np.zeros(buckets, np.float32), 0.0, np.zeros(len(rows))
-        values = [ratio[r] / np.sqrt(max(len(r), 1)) for r in rows]
+        values = [self._scaled(r) for r in rows]
         norms = [float(v @ v) + 1 for v in values]
         random = np.random.default_rng(seed)
         for _ in range(epochs):
@@ -98,7 +105,7 @@ class NaiveBayesSvm:
                     dual[i] = new
                     weights[terms] += step * value
                     bias += step
-        self.weights, self.bias = weights * ratio, float(bias)
+        self.weights, self.bias = weights, float(bias)
         self._calibrate(np.array([self.decision(r) for r in rows]), labels)
         return self
 

@@ -198,3 +198,44 @@ def test_wrappers_hold_repeated_and_optional_slots():
     assert [(s.path, s.repeated, s.optional) for s in merged] == [
         ("h1", False, False), ("note", False, True), ("p", True, False), ("foot", False, False)]
     assert [s.path for s in slots("dt", "dd", "dt", "dd", "end")] == ["dt", "dd", "end"]
+
+
+def test_spam_in_ordinary_words_is_told_from_prose():
+    """Made-up texts of lower-case words, alike in everything but the words."""
+    rng = random.Random(9)
+    common = ["".join(rng.choices("abcdefg", k=rng.randint(2, 6))) for _ in range(300)]
+    spam = "buy cheap pills now free offer click here win cash".split()
+    rows, labels = [], []
+    for i in range(500):
+        good = i % 3 > 0
+        words = rng.choices(common, k=60) + rng.choices(common if good else spam, k=8)
+        rng.shuffle(words)
+        rows.append(quality.text_ngrams(" ".join(words)))
+        labels.append(int(good))
+    model = quality.NaiveBayesSvm().fit(rows[:400], np.array(labels[:400]))
+    assert [model.probability(r) >= 0.5 for r in rows[400:]] == [y == 1 for y in labels[400:]]
+
+
+def test_long_words_are_read_to_their_end():
+    assert quality.word_form("a1" * 50 + "B") != quality.word_form("a1" * 50 + "b")
+    assert quality.word_form("so" + "!" * 9) != quality.word_form("so" + "!" * 10)
+
+
+def test_the_solver_reaches_the_least_hinge_loss():
+    """Against plain subgradient descent, on classes that overlap."""
+    rng = np.random.default_rng(4)
+    labels = rng.integers(0, 2, 120)
+    rows = [np.unique(rng.integers(0, 12, 6) + 6 * y).astype(np.uint32) for y in labels]
+    model = quality.NaiveBayesSvm(buckets=32).fit(rows, labels, epochs=300)
+    scaled = np.zeros((len(rows), 33))
+    for x, terms in zip(scaled, rows):
+        x[terms], x[-1] = model._scaled(terms), 1
+    signs = 2 * labels - 1
+    loss = lambda w: w @ w / 2 + np.maximum(0, 1 - signs * (scaled @ w)).sum()
+    plain = np.zeros(33)
+    best = loss(plain)
+    for step in range(1, 20_000):
+        wrong = signs * (scaled @ plain) < 1
+        plain -= (plain - (signs[wrong, None] * scaled[wrong]).sum(axis=0)) / (step + 100)
+        best = min(best, loss(plain))
+    assert loss(np.append(model.weights, model.bias)) <= best * 1.001
