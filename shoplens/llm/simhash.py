@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.worker_memory import forget
 from shoplens.session import materialize
 
 SEED = 42
@@ -54,6 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def compute(batches):
         import pyarrow as pa
 
+        forget()
         for batch in batches:
             found = np.array([fingerprint(shingle_hashes(t.as_py() or "", shingle_words))
                               for t in batch.column("text")], np.uint64)

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.worker_memory import forget
 from shoplens.session import materialize
 
 WINDOW_WORDS = 50
@@ -76,6 +77,7 @@ def _mark_repeated_blocks(docs: DataFrame, block: int, groups: int) -> DataFrame
     def probe(batches):
         import pyarrow as pa
 
+        forget()
         for batch in batches:
             of = np.asarray(batch.column("group"))
             for group in np.unique(of):
@@ -95,6 +97,7 @@ def _mark_repeated_blocks(docs: DataFrame, block: int, groups: int) -> DataFrame
     def match(table):
         import pyarrow as pa
 
+        forget()
         blocks = np.unique(np.frombuffer(b"".join(table.column("blocks").to_pylist()), "<u4"))
         probes = [np.frombuffer(p, "<u4") for p in table.column("probes").to_pylist()]
         values = np.sort(np.concatenate(probes))
@@ -122,6 +125,7 @@ def _suspect_windows(docs: DataFrame, hits: DataFrame, window: int, buckets: int
     def look(documents, found):
         import pyarrow as pa
 
+        forget()
         keys = [np.frombuffer(h, "<u4").astype(np.uint64) + (np.uint64(b) << np.uint64(32)) for b, h in
                 zip(found.column("bucket").to_pylist(), found.column("hits").to_pylist())]
         known = np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
@@ -204,6 +208,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep_texts: bool
     def cut(batches):
         import pyarrow as pa
 
+        forget()
         for batch in batches:
             document = batch.column("document")
             texts, removed, digests = [], [], []

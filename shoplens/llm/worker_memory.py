@@ -14,8 +14,13 @@ from typing import Any
 _held: dict[Hashable, Any] = {}
 
 
-def _return_free_memory() -> None:
+def forget() -> None:
+    """Drop what is remembered and give free memory back; for operators that remember nothing themselves."""
+    import pyarrow
+
+    _held.clear()
     gc.collect()
+    pyarrow.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
     if trim:
         trim(0)
@@ -24,8 +29,6 @@ def _return_free_memory() -> None:
 def remembered(key: Hashable, make: Callable[[], Any]) -> Any:
     """What ``make`` gave for ``key``; made anew, in place of all else, if it isn't at hand."""
     if key not in _held:
-        if _held:
-            _held.clear()
-            _return_free_memory()
+        forget()
         _held[key] = make()
     return _held[key]
