@@ -18,6 +18,9 @@ from shoplens.plans.jobs import read_table
 from shoplens.session import materialize
 
 MIN_QUALITY = 0.3
+#: Documents that pass between Spark and Python at once.  Spark's own 10,000 take hundreds of MB in
+#: each of an executor's workers, which stay from stage to stage.
+BATCH_ROWS = 1_000
 #: Column for the number of a row while near duplicates are sought.
 ROW = "_row_number"
 
@@ -31,7 +34,11 @@ def _documents(rows: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    From here on the session passes ``BATCH_ROWS`` rows to Python at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     scored = quality.score_quality(docs, read_table(spark, tables_dir, "labels"))
     return scored.where(F.col("score") >= MIN_QUALITY).select("document.*")
 
