@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import encoding
+from shoplens.llm.worker_memory import forget
 from shoplens.session import materialize
 
 #: Lengths are counted in classes this wide; half of it is the mean padding for each piece.
@@ -120,7 +121,7 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, np
     return plan
 
 
-def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keep_encoder: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(encoding.tokenizer_definition(tokenizer_path))
 
     def cut(batches):
@@ -141,6 +142,9 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, pa.int64()) for x in zip(*out)],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        if not keep_encoder:
+            del encoder
+            forget()
 
     return (docs.select("doc_id", "text")
             .mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
@@ -149,7 +153,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
-                   sequence_tokens: int = 2048) -> DataFrame:
+                   sequence_tokens: int = 2048, keep_encoder: bool = True) -> DataFrame:
     """Place every token of ``docs(doc_id, text)`` in sequences of ``sequence_tokens``.
 
     Returns one row per piece: ``doc_id, start, length, ids_crc32, doc_tokens,
@@ -157,10 +161,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     or empty text is one piece of length 1.  Documents are cut only where a
     whole sequence is full.  Repeated rows are packed as often as they occur; an
     empty table gives an empty result.
+
+    Without ``keep_encoder``, a worker frees its encoder after each task.  That
+    takes longer, but suits executors on which earlier jobs have left many workers.
     """
     spark = docs.sparkSession
     capacity = sequence_tokens // CLASS_TOKENS
-    pieces = materialize(_pieces(docs, tokenizer_path, end_id, sequence_tokens), "pieces")
+    pieces = materialize(_pieces(docs, tokenizer_path, end_id, sequence_tokens, keep_encoder), "pieces")
     histogram = {r["class"]: r["count"] for r in pieces.groupBy("class").count().collect()}
     slots, taken = [], dict.fromkeys(histogram, 0)
     for times, first, pattern in packing_plan(histogram, capacity) if histogram else []:
