@@ -71,7 +71,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of documents in training sequences."""
-    return packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), PACKED_END)
+    return packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), PACKED_END, keep_encoder=False)
 
 
 STAGES = [
