@@ -21,7 +21,7 @@ from shoplens.operators import holidays, orders as order_ops, quality, reviews a
 from shoplens.operators import shipments as ship_ops
 from shoplens.operators.dedup import latest_per_key
 from shoplens.operators.pairs import order_shipment_pairs
-from shoplens.plans import checks, history, reports
+from shoplens.plans import business, checks, history, reports
 
 ORDERS, REVIEWS, SHIPMENTS = "feed_orders", "feed_reviews", "feed_shipment_deliveries"
 PRODUCTS, DATES = "dim_products", "dim_dates"
@@ -271,6 +271,16 @@ def order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("last_delivery").alias("last_delivery_date")))
 
 
+def customer_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who came back in each month after their first order, by the month they were won."""
+    return business.customer_retention_by_month(*_t(spark, tables_dir, ORDERS, DATES))
+
+
+def daily_business_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per calendar day with sales, active customers, parcels and reviews."""
+    return business.daily_business_overview(*_t(spark, tables_dir, ORDERS, REVIEWS, SHIPMENTS, DATES))
+
+
 # --- deliveries over time --------------------------------------------------------
 
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,4 +311,5 @@ JOBS = (
     "date_order_anomalies", "shipping_lag_distribution", "constraint_violations",
     "customer_order_frequency", "product_sales_by_month", "order_fulfilment",
     "delivery_audit", "fact_history", "reports_as_known",
+    "customer_retention_by_month", "daily_business_overview",
 )
