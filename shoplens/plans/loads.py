@@ -15,6 +15,8 @@ from shoplens.sources.csv_feeds import (number_tagged_rows, read_inferred_csv,
 from shoplens.plans.warehouse import Warehouse
 
 STAGING = "staging"
+#: The longest product name that the scorecard stores.
+NAME_CHARS = schemas.REPORT_CONTRACTS["best_performing_product"].max_length["product_name"]
 # The column order each raw feed file carries, as the bulk loader lists it.
 STAGING_FILE_COLUMNS = {
     "orders": ("order_id", "customer_id", "order_date", "product_id", "unit_price", "quantity",
@@ -73,3 +75,25 @@ def append_staging(spark: SparkSession, warehouse: Warehouse, csv_path: str, fee
     numbered = number_tagged_rows(spark.read.parquet(staged), "review_id", start)
     warehouse.append(table, numbered.select(*target.fieldNames()))
     return warehouse.read(table, target)
+
+
+def load_products(warehouse: Warehouse, listed: DataFrame, orders: DataFrame, reviews: DataFrame,
+                  table: str = "dim_products") -> DataFrame:
+    """Write the product dimension: one storable name for every product that any feed mentions.
+
+    Names lose blanks at both ends and all after ``NAME_CHARS`` characters.  Of
+    several names the lowest counts; a product without one is called
+    ``unknown product <id>``.  ``num_names`` counts the different names, and
+    ``listed`` tells whether the product list has the product at all.
+    """
+    blank = F.lit(" ")
+    name = F.rtrim(F.left(F.btrim("product_name", blank), F.lit(NAME_CHARS)), blank)
+    named = listed.select("product_id", F.when(name != "", name).alias("name"), F.lit(True).alias("listed"))
+    mentioned = orders.select("product_id").union(reviews.select("product_id")).distinct()
+    products = (named.unionByName(mentioned, allowMissingColumns=True).distinct().groupBy("product_id")
+                .agg(F.min("name").alias("name"), F.count_if(F.col("name").isNotNull()).alias("num_names"),
+                     F.coalesce(F.bool_or("listed"), F.lit(False)).alias("listed")))
+    unknown = F.concat(F.lit("unknown product "), F.col("product_id"))
+    warehouse.replace(table, products.select(
+        "product_id", F.coalesce("name", unknown).alias("product_name"), "num_names", "listed"))
+    return warehouse.read(table)
