@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,8 +20,7 @@ from shoplens.llm.worker_memory import remembered
 from shoplens.session import materialize
 
 WINDOW_WORDS = 10
-#: Characters of items in one automaton, which takes some hundred times as many bytes.  A larger
-#: benchmark is searched in several passes over the documents.
+#: Characters of items in one automaton.  A larger benchmark is searched in several passes over the documents.
 AUTOMATON_CHARS = 4_000_000
 
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -34,106 +34,163 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class ItemAutomaton:
-    """Suffix automaton over the words of all items, with the windows that end in each state."""
+    """Suffix automaton over the words of all items, which tells the items of the windows that it meets.
+
+    States are numbers into arrays, and words are numbers too.  Most states have
+    one word that can follow; only those with more keep them in a dictionary.  A
+    run of ``window`` words that the automaton knows is a window of some item,
+    so only shorter items need marks of their own.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.window = window
-        self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [0], [0]
-        worded = [(item_id, words_of(text)) for item_id, text in items]
-        for _, words in worded:
+        self.numbers: dict[bytes, int] = {}
+        self.word, self.target = array("i", [-1]), array("i", [0])
+        self.branches: dict[int, dict[int, int]] = {}
+        self.link, self.length = array("i", [0]), array("i", [0])
+        worded = []
+        for item_id, text in items:
+            words = array("i", (self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text)))
+            worded.append((item_id, words))
             last = 0
             for word in words:
                 last = self._extend(last, word)
-        #: Items by the state that holds one of their windows, and by the window's length.
-        self.windows: dict[int, dict[int, set[str | None]]] = {}
-        for item_id, words in worded:
-            size = min(window, len(words))
-            state = length = 0
-            for i, word in enumerate(words):
-                state, length = self.next[state][word], length + 1
-                if i + 1 >= size:
-                    held = self._holding(state, size)
-                    self.windows.setdefault(held, {}).setdefault(size, set()).add(item_id)
-        self.least = min((n for sizes in self.windows.values() for n in sizes), default=window)
-        self.ending = [self._windows_ending(s) for s in range(len(self.next))]
-
-    def _copy(self, source: int, length: int) -> int:
-        self.next.append(dict(self.next[source]))
-        self.link.append(self.link[source])
-        self.length.append(length)
-        return len(self.next) - 1
-
-    def _split(self, state: int, word: bytes, target: int) -> int:
+        self._find_windows()
+        #: For each state that holds a window, the first item with it, by its place in ``ids``, and the others.
+        self.ids = [item_id for item_id, _ in worded]
+        self.item = array("i", [-1]) * len(self.length)
+        self.others: dict[int, set[int]] = {}
+        #: Items shorter than a window, by the state that holds them and their length.
+        self.short: dict[int, dict[int, set[int]]] = {}
+        for item, (_, words) in enumerate(worded):
+            self._mark(item, words)
+        self.least = min((n for sizes in self.short.values() for n in sizes), default=window)
+        self._find_short()
+
+    def _follow(self, state: int, word: int) -> int:
+        """The state after ``word``, or 0 if nothing known ends so."""
+        if self.word[state] == word:
+            return self.target[state]
+        return self.branches[state].get(word, 0) if state in self.branches else 0
+
+    def _lead(self, state: int, word: int, target: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.target[state] = word, target
+        else:
+            self.branches.setdefault(state, {})[word] = target
+
+    def _add(self, length: int) -> int:
+        for column, value in ((self.word, -1), (self.target, 0), (self.link, 0), (self.length, length)):
+            column.append(value)
+        return len(self.length) - 1
+
+    def _split(self, state: int, word: int, target: int) -> int:
         """The state for the run that ends in ``word`` after ``state``, apart from longer ones."""
         if self.length[target] == self.length[state] + 1:
             return target
-        clone = self._copy(target, self.length[state] + 1)
-        self.link[target] = clone
-        while self.next[state].get(word) == target:
-            self.next[state][word] = clone
+        clone = self._add(self.length[state] + 1)
+        self.word[clone], self.target[clone] = self.word[target], self.target[target]
+        if target in self.branches:
+            self.branches[clone] = dict(self.branches[target])
+        self.link[clone], self.link[target] = self.link[target], clone
+        while self._follow(state, word) == target:
+            self._lead(state, word, clone)
             if not state:
                 break
             state = self.link[state]
         return clone
 
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self.next[last]:
-            return self._split(last, word, self.next[last][word])
-        self.next.append({})
-        self.length.append(self.length[last] + 1)
-        self.link.append(0)
-        new, state = len(self.next) - 1, last
-        while word not in self.next[state]:
-            self.next[state][word] = new
+    def _extend(self, last: int, word: int) -> int:
+        known = self._follow(last, word)
+        if known:
+            return self._split(last, word, known)
+        new, state = self._add(self.length[last] + 1), last
+        while not self._follow(state, word):
+            self._lead(state, word, new)
             if not state:
                 return new
             state = self.link[state]
-        self.link[new] = self._split(state, word, self.next[state][word])
+        self.link[new] = self._split(state, word, self._follow(state, word))
         return new
 
-    def _holding(self, state: int, size: int) -> int:
-        """The state of the last ``size`` words of a run that ``state`` stands for."""
-        while self.length[self.link[state]] >= size:
-            state = self.link[state]
-        return state
-
-    def _windows_ending(self, state: int) -> list[tuple[int, int]]:
-        """``(window length, state)`` of every window that is a suffix of this state's runs."""
-        found = []
-        while state:
-            found += [(size, state) for size in self.windows.get(state, ())]
-            state = self.link[state]
-        return found
+    def _by_length(self) -> list[int]:
+        """States in an order in which each comes after its link."""
+        return np.argsort(np.frombuffer(self.length, np.int32), kind="stable")[1:].tolist()
+
+    def _find_windows(self) -> None:
+        """For each state, the state that holds the last ``window`` words of its runs, or 0."""
+        self.holding = array("i", bytes(4 * len(self.length)))
+        for state in self._by_length():
+            if self.length[state] >= self.window:
+                self.holding[state] = self.holding[self.link[state]] or state
+
+    def _find_short(self) -> None:
+        """For each state, the nearest one on its way of links that holds a whole short item, or 0."""
+        self.shorter = array("i", bytes(4 * len(self.length)))
+        for state in self._by_length() if self.short else ():
+            self.shorter[state] = state if state in self.short else self.shorter[self.link[state]]
+
+    def _mark(self, item: int, words: array) -> None:
+        state = 0
+        for i, word in enumerate(words):
+            state = self._follow(state, word)
+            if i + 1 >= self.window:
+                held = self.holding[state]
+                if self.item[held] < 0:
+                    self.item[held] = item
+                elif self.item[held] != item:
+                    self.others.setdefault(held, set()).add(item)
+        if 0 < len(words) < self.window:
+            while self.length[self.link[state]] >= len(words):
+                state = self.link[state]
+            self.short.setdefault(state, {}).setdefault(len(words), set()).add(item)
 
     def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Runs of hit words as ``(start, stop)``, in order and apart, and the items found."""
-        following, link, lengths, ending, least = (
-            self.next, self.link, self.length, self.ending, self.least)
+        first, target, branches, link, lengths = self.word, self.target, self.branches, self.link, self.length
+        window, least, number = self.window, self.least, self.numbers.get
         state = length = 0
         spans: list[tuple[int, int]] = []
-        found: set[tuple[int, int]] = set()
-        for i, word in enumerate(words):
-            step = following[state].get(word)
-            if step is None:
-                while state and step is None:
-                    state = link[state]
-                    step = following[state].get(word)
-                if step is None:
-                    length = 0
-                    continue
+        windows: set[int] = set()
+        found: set[int] = set()
+        for i, name in enumerate(words):
+            word = number(name)
+            if word is None:
+                state = length = 0
+                continue
+            while True:
+                if first[state] == word:
+                    step = target[state]
+                else:
+                    step = branches[state].get(word) if state in branches else None
+                if step or not state:
+                    break
+                state = link[state]
                 length = lengths[state]
             state = step
             length += 1
-            if length >= least:
-                sizes = [hit for hit in ending[state] if hit[0] <= length]
-                if sizes:
-                    found.update(sizes)
-                    start, stop = i + 1 - max(sizes)[0], i + 1
-                    while spans and spans[-1][1] >= start:
-                        start = min(start, spans.pop()[0])
-                    spans.append((start, stop))
-        return spans, set().union(*(self.windows[s][size] for size, s in found)) - {None}
+            if length < least:
+                continue
+            size = 0
+            if length >= window:
+                size = window
+                windows.add(self.holding[state])
+            at = self.shorter[state]
+            while at:
+                for short, items in self.short[at].items():
+                    if short <= length:
+                        size = max(size, short)
+                        found |= items
+                at = self.shorter[link[at]]
+            if size:
+                start, stop = i + 1 - size, i + 1
+                while spans and spans[-1][1] >= start:
+                    start = min(start, spans.pop()[0])
+                spans.append((start, stop))
+        for held in windows:
+            found.add(self.item[held])
+            found |= self.others.get(held, set())
+        return spans, {self.ids[item] for item in found} - {None}
 
 
 def _automaton(items: list[tuple[str | None, str]], window: int) -> ItemAutomaton:

@@ -2,9 +2,12 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shoplens.llm import components, decontamination, simhash, substring_dedup
 
@@ -142,6 +145,22 @@ def test_benchmark_words_equal_brute_force(spark, docs, texts, chars, monkeypatc
     assert decontamination.contamination_report(docs.limit(0), benchmark).count() == 0
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab ", max_size=16), max_size=5), st.text("abc ", max_size=40), st.integers(1, 4))
+def test_windows_of_few_different_words(items, text, window):
+    items = list(enumerate(items))
+    spans, found = decontamination.ItemAutomaton(items, window).search(decontamination.words_of(text))
+    expected = plain_hits(text, items, window)
+    assert (sum(b - a for a, b in spans), len(found)) == (expected[1], expected[2])
+
+
+def test_an_item_that_repeats_one_word_takes_linear_time():
+    start = time.perf_counter()
+    automaton = decontamination.ItemAutomaton([(1, "so " * 100_000)], 10)
+    assert automaton.search([b"so"] * 100_000) == ([(0, 100_000)], {1})
+    assert time.perf_counter() - start < 10
+
+
 def test_items_without_an_id_mark_words_too(spark):
     docs = spark.createDataFrame([(1, "so a b c d then e f"), (2, "other")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(None, "a b c"), (None, "c d"), (7, "e f")], "item_id long, text string")
