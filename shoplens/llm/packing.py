@@ -2,9 +2,10 @@
 
 Whole blocks of a long document fill sequences by themselves; what remains of
 each document is a piece to be cut from the stock of sequences.  Pieces are
-counted by length class, a small linear program over filling patterns is solved
-by column generation, and the rounded patterns are handed out to the pieces by
-their rank within the class.  Only the histogram of classes and the patterns
+counted by length class, short ones of equal length in bundles that fill their
+class exactly.  A small linear program over filling patterns is solved by column
+generation, and the rounded patterns are handed out to the pieces by their rank
+within their length.  Only the histogram of classes and the patterns
 pass through Spark's driver; both are bounded by the number of classes.
 """
 
@@ -22,6 +23,8 @@ from shoplens.session import materialize
 
 #: Lengths are counted in classes this wide; half of it is the mean padding for each piece.
 CLASS_TOKENS = 8
+#: Pieces up to this length go in bundles of ``CLASS_TOKENS`` equal ones, which need no padding.
+SHORT_TOKENS = 64
 
 
 def best_pattern(values: np.ndarray, widths: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -121,6 +124,50 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, np
     return plan
 
 
+def length_supplies(kinds: dict[int, int], short: int) -> dict[int, list[tuple[int, int, int, int]]]:
+    """For each length class, what it is made of: ``(kind, first rank, pieces each, how many)``.
+
+    Pieces are counted by kind: that of a short piece is its length, that of
+    others is ``short`` and their class.  ``CLASS_TOKENS`` pieces of length n are
+    one unit of class n; the few left over count singly in the class that holds one.
+    """
+    supplies: dict[int, list[tuple[int, int, int, int]]] = {}
+    for kind, count in sorted(kinds.items()):
+        if kind > short:
+            supplies.setdefault(kind - short, []).append((kind, 0, 1, count))
+            continue
+        bundles, single = divmod(count, CLASS_TOKENS)
+        if bundles:
+            supplies.setdefault(kind, []).append((kind, 0, CLASS_TOKENS, bundles))
+        if single:
+            supplies.setdefault(-(-kind // CLASS_TOKENS), []).append((kind, count - single, 1, single))
+    return supplies
+
+
+def sequence_slots(kinds: dict[int, int], short: int, capacity: int) -> list[tuple[int, ...]]:
+    """Which ranks of each kind go to which sequences, by the packing plan.
+
+    Each row is ``kind, from_rank, to_rank, pieces, lead, each, first_sequence``:
+    every ``pieces`` ranks are a unit, and every ``each`` units share a sequence,
+    the first of which has ``lead`` units from rows before it.
+    """
+    supplies = length_supplies(kinds, short)
+    plan = packing_plan({c: sum(s[3] for s in parts) for c, parts in supplies.items()}, capacity) if supplies else []
+    slots = []
+    for times, first_sequence, pattern in plan:
+        for length_class, each in pattern.items():
+            lead, wanted = 0, times * each
+            while wanted:
+                kind, rank, pieces, units = supplies[length_class].pop()
+                taken = min(units, wanted)
+                slots.append((kind, rank, rank + taken * pieces, pieces, lead % each, each,
+                              first_sequence + lead // each))
+                if taken < units:
+                    supplies[length_class].append((kind, rank + taken * pieces, pieces, units - taken))
+                lead, wanted = lead + taken, wanted - taken
+    return slots
+
+
 def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keep_encoder: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(encoding.tokenizer_definition(tokenizer_path))
 
@@ -148,8 +195,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, ke
 
     return (docs.select("doc_id", "text")
             .mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
-            .withColumn("shard", F.spark_partition_id())
-            .withColumn("class", F.ceil(F.col("length") / CLASS_TOKENS).cast("int")))
+            .withColumn("shard", F.spark_partition_id()))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
@@ -167,31 +213,30 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     """
     spark = docs.sparkSession
     capacity = sequence_tokens // CLASS_TOKENS
-    pieces = materialize(_pieces(docs, tokenizer_path, end_id, sequence_tokens, keep_encoder), "pieces")
-    histogram = {r["class"]: r["count"] for r in pieces.groupBy("class").count().collect()}
-    slots, taken = [], dict.fromkeys(histogram, 0)
-    for times, first, pattern in packing_plan(histogram, capacity) if histogram else []:
-        for length_class, each in pattern.items():
-            start = taken[length_class]
-            taken[length_class] += times * each
-            slots.append((length_class, start, taken[length_class], each, first))
+    short = min(SHORT_TOKENS, capacity)
+    kind = F.when(F.col("length") <= short, F.col("length")).otherwise(
+        F.ceil(F.col("length") / CLASS_TOKENS) + short).cast("int")
+    pieces = materialize(_pieces(docs, tokenizer_path, end_id, sequence_tokens, keep_encoder)
+                         .withColumn("kind", kind), "pieces")
+    kinds = {r["kind"]: r["count"] for r in pieces.groupBy("kind").count().collect()}
     slots = spark.createDataFrame(
-        slots, "class int, from_rank long, to_rank long, each int, first_sequence long")
-
-    # Rank within a class without gathering it: within each shard, plus the shards before it.
-    before = Window.partitionBy("class").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (pieces.groupBy("class", "shard").count()
-               .select("class", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
-    order = Window.partitionBy("class", "shard").orderBy("doc_id", "start", "length", "ids_crc32")
+        sequence_slots(kinds, short, capacity),
+        "kind int, from_rank long, to_rank long, pieces int, lead int, each int, first_sequence long")
+
+    # Rank within a kind without gathering it: within each shard, plus the shards before it.
+    before = Window.partitionBy("kind").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (pieces.groupBy("kind", "shard").count()
+               .select("kind", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
+    order = Window.partitionBy("kind", "shard").orderBy("doc_id", "start", "length", "ids_crc32")
     ranked = (pieces.withColumn("in_shard", F.row_number().over(order) - 1)
-              .join(offsets, ["class", "shard"])
+              .join(offsets, ["kind", "shard"])
               .withColumn("rank", F.col("in_shard") + F.col("before")))
-    # The patterns' rows are bounded by the number of length classes, whatever the corpus.
-    placed = ranked.join(F.broadcast(slots), "class").where(
+    # The patterns' rows are bounded by the number of kinds, whatever the corpus.
+    placed = ranked.join(F.broadcast(slots), "kind").where(
         (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank")))
-    sequence = F.col("first_sequence") + F.floor(
-        (F.col("rank") - F.col("from_rank")) / F.col("each")).cast("long")
-    ahead = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "class", "rank")
+    unit = F.col("lead") + F.floor((F.col("rank") - F.col("from_rank")) / F.col("pieces"))
+    sequence = F.col("first_sequence") + F.floor(unit / F.col("each")).cast("long")
+    ahead = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "kind", "rank")
              .rowsBetween(Window.unboundedPreceding, -1))
     return (placed.withColumn("sequence_id", sequence)
             .withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -16,8 +17,11 @@ from shoplens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 WORD, BYTE = tokenizer_path(WORD_TOKENIZER), tokenizer_path(BYTE_TOKENIZER)
 
 
+tokenizer = lru_cache(Tokenizer.from_file)
+
+
 def plain_ids(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("path", [WORD, BYTE])
@@ -111,6 +115,34 @@ def test_every_token_is_packed_once_with_little_padding(docs, texts):
     assert packing.pack_documents(docs.limit(0), BYTE, 1).count() == 0
 
 
+def test_many_short_documents_fill_their_sequences(spark):
+    texts = {i: "a" * (i % 3) for i in range(10_240)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    rows = packing.pack_documents(docs, BYTE, 1).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    assert len({r["sequence_id"] for r in rows}) <= sum(r["length"] for r in rows) // 2048 + 2
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.dictionaries(st.integers(1, 300), st.integers(1, 60), max_size=8), st.sampled_from([64, 40]))
+def test_slots_give_every_rank_a_place(lengths, capacity):
+    short = min(packing.SHORT_TOKENS, capacity)
+    kinds = defaultdict(int)
+    widest = {}
+    for length, count in lengths.items():
+        length = min(length, capacity * packing.CLASS_TOKENS)
+        kind = length if length <= short else -(-length // packing.CLASS_TOKENS) + short
+        kinds[kind] += count
+        widest[kind] = max(length, widest.get(kind, 0))
+    ranks, filled = defaultdict(list), defaultdict(int)
+    for kind, start, stop, pieces, lead, each, first in packing.sequence_slots(kinds, short, capacity):
+        for rank in range(start, stop):
+            ranks[kind].append(rank)
+            filled[first + (lead + (rank - start) // pieces) // each] += widest[kind]
+    assert {kind: sorted(r) for kind, r in ranks.items()} == {kind: list(range(n)) for kind, n in kinds.items()}
+    assert all(n <= capacity * packing.CLASS_TOKENS for n in filled.values())
+
+
 def test_patterns_cover_the_histogram_and_waste_little():
     rng = np.random.default_rng(5)
     histogram = {c: 4000 - 15 * c + int(rng.integers(0, 50)) for c in range(1, 257)}
