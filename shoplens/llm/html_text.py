@@ -25,13 +25,19 @@ from pyspark.sql import functions as F
 #: Streams of one host are merged in so many parts first, so that no task gets a whole large host.
 PARTS = 32
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-                   re.S)
+#: A comment, declaration or tag.  Quotes count after ``=`` alone.  What is not closed goes on to the end of the
+#: page, as in browsers; so each character is read once, however broken the page is.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|</?([a-zA-Z][\w:-]*+)"
+                   r"((?:[^=>]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z)", re.S)
 #: Elements whose content is no markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var".split())
+#: Elements without text that may stand inside a word or line.
+UNBROKEN = {"img", "wbr", "picture", "source"}
+#: Elements nested deeper than this count as part of the one at this depth, unless they hold no article text.
+MAX_DEPTH = 100
 #: Elements, roles and words in class or id that mark what is no article text.
 OUTSIDE_TAGS = set("head nav footer aside form button select option menu dialog svg canvas object "
                    "audio video".split()) | RAW
@@ -48,6 +54,16 @@ TOPICS = ("category-", "tag-")
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
+class Open(NamedTuple):
+    """An open element: its path without inline elements, and where the nearest block stands among the open ones."""
+
+    tag: str
+    name: str
+    path: str
+    depth: int
+    block: int
+
+
 class Slot(NamedTuple):
     """A place for text in a wrapper: its elements, and how it occurs."""
 
@@ -84,16 +100,21 @@ def _element(tag: str, attributes: str, nested: bool = False) -> str:
 
 def text_slots(page: str) -> list[tuple[str, str]]:
     """``(path, text)`` of every block of text, in page order, references decoded, space collapsed."""
-    stack: list[tuple[str, str]] = []
+    stack = [Open("", "", "", 0, 0)]
+    opened: Counter = Counter()
     blocks: list[tuple[str, str]] = []
     held: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            blocks.append(("/".join(name for tag, name in stack if tag not in INLINE or name[0] == "!"), text))
+            blocks.append((stack[-1].path, text))
         held.clear()
 
+    def close_elements(first: int) -> None:
+        opened.subtract(element.tag for element in stack[first:])
+        del stack[first:]
+
     at = 0
     while at < len(page):
         token = TOKEN.search(page, at)
@@ -102,23 +123,27 @@ def text_slots(page: str) -> list[tuple[str, str]]:
             break
         at = token.end()
         tag = (token[1] or "").lower()
-        if not tag:
+        if not tag or tag in UNBROKEN:
             continue
         closing = token[0][1] == "/"
-        name = tag if closing else _element(tag, token[2], tag == "article" and any(t == tag for t, _ in stack))
-        if tag not in INLINE or name[0] == "!" or (closing and any(t == tag and n[0] == "!" for t, n in stack[-1:])):
+        name = tag if closing else _element(tag, token[2], tag == "article" and opened[tag] > 0)
+        if tag not in INLINE or name[0] == "!" or (closing and stack[-1].tag == tag and stack[-1].name[0] == "!"):
             close_block()
         if closing:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag] > 0:
+                first = len(stack) - 1
+                while stack[first].tag != tag:
+                    first -= 1
+                close_elements(first)
         elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not token[0].endswith("/>"):
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):  # their end tags may be left out
-                _end_open(stack, tag)
-            stack.append((tag, name))
+                if stack[stack[-1].block].tag == tag:
+                    close_elements(stack[-1].block)
+            stack.append(_within(stack[-1], len(stack), tag, name))
+            opened[tag] += 1
     close_block()
     return _with_main_element(blocks)
 
@@ -150,14 +175,14 @@ def _with_main_element(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return blocks
 
 
-def _end_open(stack: list[tuple[str, str]], tag: str) -> None:
-    """Close an element of the same kind that is still open, with the inline elements in it."""
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i][0] == tag:
-            del stack[i:]
-            return
-        if stack[i][0] not in INLINE:
-            return
+def _within(parent: Open, place: int, tag: str, name: str) -> Open:
+    """The element as opened in ``parent``, at its ``place`` among the open ones."""
+    block = parent.block if tag in INLINE else place
+    if tag in INLINE and name[0] != "!":
+        return Open(tag, name, parent.path, parent.depth, block)
+    if parent.depth >= MAX_DEPTH and (name[0] != "!" or parent.path.rpartition("/")[2][:1] == "!"):
+        return Open(tag, name, parent.path, parent.depth, block)
+    return Open(tag, name, f"{parent.path}/{name}" if parent.path else name, parent.depth + 1, block)
 
 
 def fold(slots: list[Slot]) -> list[Slot]:

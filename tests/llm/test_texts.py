@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -239,3 +240,21 @@ def test_the_solver_reaches_the_least_hinge_loss():
         plain -= (plain - (signs[wrong, None] * scaled[wrong]).sum(axis=0)) / (step + 100)
         best = min(best, loss(plain))
     assert loss(np.append(model.weights, model.bias)) <= best * 1.001
+
+
+@pytest.mark.parametrize("page, text", [
+    ("super<wbr>cali <img src=x>frag<img src=y>ile", "supercali fragile"),
+    ("<a title='x > y' href=z?q=\"1>so</a>", "so"),
+    ("it's <b class=a\">5\"</b> long", "it's 5\" long"),
+    ("cut off in a tag <a href='x", "cut off in a tag"),
+])
+def test_markup_inside_lines(page, text):
+    assert [t for _, t in html_text.text_slots(f"<p>{page}")] == [text]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", "<a b='", "<!", "<div>x", "<nav>x", "<b><p>x</p>", "</p>", "<b>", "<i></b>"])
+def test_broken_pages_take_linear_time(part):
+    """Made-up pages of a megabyte that is never closed."""
+    start = time.perf_counter()
+    html_text.text_slots("<p>" + part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 20
