@@ -26,6 +26,8 @@ from shoplens.streaming.tables import StreamedTable, batch_name
 
 #: The batch that a row was written by.  A repeated batch must not build on its own rows.
 BATCH = "_batch"
+#: Counts that one task puts in order at a time.
+ROWS_PER_TASK = 500_000
 
 
 def _figures(warehouse: Warehouse, name: str, columns: str, order_col: str, block: str = "0") -> StreamedTable:
@@ -148,10 +150,12 @@ def review_leader(reviews: DataFrame, leaders: StreamedTable, totals: StreamedTa
                                       .otherwise(F.col("num_reviews")).alias("num_reviews"))
         last = leaders.read().where(~own).drop(BATCH).orderBy(F.desc("received_at")).limit(1)
         last_time = last.select("received_at").first()
-        first_time = counts.agg(F.min("received_at")).first()[0]
+        rows, first_time = counts.agg(F.count(F.lit(1)), F.min("received_at")).first()
         if last_time is not None and first_time is not None and first_time <= last_time[0]:
             raise ValueError(f"review file landed at {first_time} arrived after the leader "
                              f"for {last_time[0]} was recorded; files must land in order")
+        # Sorting a product's counts by time takes memory for each row of a task.
+        counts = counts.repartition(1 + rows // ROWS_PER_TASK, "product_id")
         leaders.merge(leaders_over_time(counts, before, last).withColumn(BATCH, F.lit(name)), name)
         known = F.coalesce("num_reviews", F.lit(0))
         added = counts.groupBy("product_id").agg(F.sum("n").alias("added")).join(before, "product_id", "left")

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from shoplens.operators.reviews import leaders_over_time
 from shoplens.plans import jobs
 from tests.conftest import data_dir
 
@@ -54,3 +55,12 @@ def test_backfill_joins_shipments_to_orders_once(spark):
     tree = plan(jobs.agg_shipments_backfill(spark, data_dir("sf0.01"))).split("\n\n")[0]
     assert len(re.findall(r"Scan parquet", tree)) == 2, tree
     assert len(re.findall(r"Join", tree)) == 1, tree
+
+
+def test_leaders_are_found_without_joining_the_counts_to_themselves(spark):
+    counts = spark.createDataFrame([(7, 1, 2), (5, 1, 1), (5, 2, 1), (9, 3, 2), (9, 4, 1)],
+                                   "product_id long, received_at int, n long")
+    leaders = leaders_over_time(counts)
+    assert sorted(leaders.collect()) == [(1, 7, 2), (2, 5, 2), (3, 5, 2), (4, 9, 3)]
+    tree = plan(leaders)
+    assert "Join" not in tree, tree
