@@ -190,10 +190,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep_texts: bool
     suspects = marked.where(F.size("starts") > 0).select(
         F.col("document.doc_id").alias("doc_id"), "words_sha256", "starts", "hashes")
     originals = suspects.groupBy("words_sha256").agg(F.min("doc_id").alias("first_doc"))
-    placed = suspects.join(originals, "words_sha256")
-    windows = (placed.where("doc_id = first_doc").dropDuplicates(["words_sha256"])
+    windows = (suspects.groupBy("words_sha256")
+               .agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("starts", "hashes"), "doc_id").alias("found"))
                .select("doc_id", F.xxhash64("words_sha256").alias("words"),
-                       F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
+                       F.explode(F.arrays_zip("found.starts", "found.hashes")).alias("w"))
                .select("doc_id", "words", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")))
     earliest = (windows.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
                 .where("earliest < latest"))

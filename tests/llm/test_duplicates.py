@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoplens.llm import components, decontamination, simhash, substring_dedup
+from tests.test_plans import plan
 
 
 def split(text):
@@ -101,6 +102,11 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert substring_dedup.repeat_report(docs.union(docs)).count() == 2 * len(rows)
 
 
+def test_window_lists_are_not_joined_before_they_are_matched(docs):
+    tree = plan(substring_dedup.repeat_report(docs)).split("\n\n")[0]
+    assert len(re.findall(r"Join", tree)) == 3, tree
+
+
 def test_cut_texts_keep_their_other_columns(docs, texts):
     for row in substring_dedup.remove_repeats(docs).collect():
         document = row["document"]
