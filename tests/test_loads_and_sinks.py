@@ -12,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.operators.quality import ConstraintViolation
@@ -20,6 +21,7 @@ from shoplens.plans.warehouse import KeyConflict, TableExists, Warehouse
 from shoplens.sources import jdbc, landing
 from shoplens.sources.csv_feeds import FeedFormatError, read_typed_csv
 from tests import fixtures as fx
+from tests.test_plans import plan
 
 ORDERS_CSV = """order_id,customer_id,order_date,product_id,unit_price,quantity,total_price
 1,11,2021-01-01,101,10.0,1,10.0
@@ -65,6 +67,22 @@ def test_bad_field_fails_load_and_keeps_old_table(spark, workdir, bad):
     assert wh.read("fact_orders", schemas.FACT_ORDERS).count() == 4
 
 
+def test_dates_are_parsed_once_and_only_in_their_usual_forms(spark, workdir):
+    def read(*texts):
+        path = f"{workdir}/dates-{len(os.listdir(workdir))}.csv"
+        with open(path, "w") as file:
+            file.write("\n".join(["n,day", *(f"{i},{text}" for i, text in enumerate(texts))]) + "\n")
+        return read_typed_csv(spark, path, T.StructType.fromDDL("n int, day date"))
+
+    rows = read("2022-09-06", "2022-09-06 09:30:00", "", "2020-02-29", "0001-01-01")
+    assert [r.day for r in rows.orderBy("n").collect()] == [
+        dt.date(2022, 9, 6), dt.date(2022, 9, 6), None, dt.date(2020, 2, 29), dt.date(1, 1, 1)]
+    assert plan(rows).count("HH:mm:ss") == 1
+    for text in ("2022-9-6", "2022-09", "2022-02-30", "2022-09-06T09:30:00", "6 Sep 2022"):
+        with pytest.raises(SparkRuntimeException, match="cannot read as date"):
+            read(text).collect()
+
+
 def test_files_with_different_headers_fail_instead_of_swapping(spark, workdir):
     folder = os.path.join(workdir, "reviews")
     os.makedirs(folder)
