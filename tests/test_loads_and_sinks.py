@@ -19,7 +19,7 @@ from shoplens.operators.quality import ConstraintViolation
 from shoplens.plans import loads, refresh
 from shoplens.plans.warehouse import KeyConflict, TableExists, Warehouse
 from shoplens.sources import jdbc, landing
-from shoplens.sources.csv_feeds import FeedFormatError, read_typed_csv
+from shoplens.sources.csv_feeds import FeedFormatError, number_tagged_rows, read_typed_csv
 from tests import fixtures as fx
 from tests.test_plans import plan
 
@@ -152,6 +152,18 @@ def test_review_ids_are_dense_in_file_order_across_appends(spark, workdir):
     assert rows[0].review == "1"
 
 
+def test_rows_are_numbered_where_they_are(spark):
+    tagged = spark.createDataFrame([("a", 0, 5, "x"), ("a", 0, 6, "y"), ("a", 9, 1, "z"), ("b", 0, 0, "x")],
+                                   "_split_file string, _split_start long, _row_tag long, review string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the feed were large
+    try:
+        numbered = number_tagged_rows(tagged, "review_id", 10)
+        assert "SortMergeJoin" not in plan(numbered)
+        assert sorted(numbered.collect()) == [(11, "x"), (12, "y"), (13, "z"), (14, "x")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_feed_presence(spark, workdir):
     root = os.path.join(workdir, "landing")
     os.makedirs(os.path.join(root, "old"))
