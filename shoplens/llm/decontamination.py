@@ -11,10 +11,12 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.worker_memory import remembered
 from shoplens.session import materialize
@@ -198,8 +200,8 @@ def _automaton(items: list[tuple[str | None, str]], window: int) -> ItemAutomato
     return remembered(key, lambda: ItemAutomaton(items, window))
 
 
-def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str]]]:
-    """The items in blocks of bounded size, each read on its own."""
+def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list[tuple[str | None, str]], bool]]:
+    """The items in blocks of bounded size, each read on its own, and whether a block is the last; one at least."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
         "text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -207,11 +209,12 @@ def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str]]]:
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     for i in range(count):
         yield sorted(((r["item_id"], r["text"]) for r in items.where(block == i).collect()),
-                     key=lambda item: (item[0] is None, item[0] or "", item[1]))
+                     key=lambda item: (item[0] is None, item[0] or "", item[1])), i == count - 1
 
 
-def find_benchmark_words(docs: DataFrame, benchmark: DataFrame,
-                         window: int = WINDOW_WORDS) -> DataFrame:
+def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                         finish: Callable[[Iterator], Iterator] | None = None,
+                         schema: StructType | None = None) -> DataFrame:
     """``document, n_words, spans, items`` for every row of ``docs``, which has a ``text``.
 
     A word is hit if it lies inside an occurrence of ``window`` consecutive
@@ -221,12 +224,16 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame,
     the row, whatever their names.  NULL and empty texts have no words; so have
     such items, which are never found.  Items without an ``item_id`` mark words
     like any other, but are not listed.
+
+    ``finish`` may turn the Arrow batches of this result into others, of
+    ``schema``, in the worker that made them.  A second ``mapInArrow`` would take
+    a second worker for each task, which stays in memory when the job is over.
     """
     spark = docs.sparkSession
     found = docs.select(F.struct("*").alias("document"), F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<long>").alias("spans"),
                         F.array().cast("array<string>").alias("items"))
-    for number, block in enumerate(_item_blocks(benchmark)):
+    for number, (block, last) in enumerate(_item_blocks(benchmark)):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches, shared=shared):
@@ -250,6 +257,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame,
 
         if number:  # a worker holds one automaton at a time
             found = materialize(found, "benchmark-words")
+        if last and finish:
+            return found.mapInArrow(lambda batches, search=search: finish(search(batches)), schema)
         found = found.mapInArrow(search, found.schema)
     return found
 
@@ -305,7 +314,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
             columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    return find_benchmark_words(docs, benchmark, window).mapInArrow(cut, docs.schema)
+    return find_benchmark_words(docs, benchmark, window, cut, docs.schema)
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:

@@ -167,6 +167,12 @@ def test_an_item_that_repeats_one_word_takes_linear_time():
     assert time.perf_counter() - start < 10
 
 
+def test_benchmark_text_is_found_and_cut_by_one_worker(spark, docs):
+    benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    tree = plan(decontamination.remove_benchmark_text(docs, benchmark)).split("\n\n")[0]
+    assert len(re.findall(r"MapInArrow", tree)) == 1, tree
+
+
 def test_items_without_an_id_mark_words_too(spark):
     docs = spark.createDataFrame([(1, "so a b c d then e f"), (2, "other")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(None, "a b c"), (None, "c d"), (7, "e f")], "item_id long, text string")
