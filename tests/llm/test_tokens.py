@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import defaultdict
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -41,6 +42,16 @@ def test_spellings_that_change_in_lower_case_keep_their_ids(path):
     assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [plain_ids(path, t) for t in texts]
 
 
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_words_of_plain_letters_skip_the_search_for_their_ends(path, monkeypatch):
+    words = ["".join(w) for w in product("bdt", "aeiou", "nrst", ("", "ing", "tion"))]
+    encoder = encoding.PieceEncoder(encoding.tokenizer_definition(path))
+    encoder.encode([".", ",", "first"])
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    ids, _ = encoder.encode(["first " + " ".join(words) + "."])
+    assert ids.tolist() == plain_ids(path, "first " + " ".join(words) + ".")
+
+
 def test_counts_come_from_the_library_and_the_cache_holds_each_text_once(spark, docs, texts, workdir):
     cache = os.path.join(workdir, "cache")
     expected = {i: (len((t or "").encode()), len(plain_ids(WORD, t))) for i, t in texts.items()}
